@@ -7,9 +7,15 @@ These are the entry points a scheduler or notebook calls; the logic lives in
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from revtally import schemas
 from revtally.operators import base, periods, sections
+from revtally.plans import backfill, render
+from revtally.session import work_path
+from revtally.sources import sinks
 from revtally.sources.tables import load_table
 
 
@@ -66,3 +72,80 @@ risk_profile_job = _section(sections.risk_profile)
 quarterly_contributions_job = _section(sections.quarterly_contributions)
 quarter_to_date_contributions_job = _section(sections.quarter_to_date_contributions)
 volunteer_share_job = _section(sections.volunteer_share)
+
+
+# Rendering and report files.
+
+
+def _parts(spark: SparkSession, tables_dir: str, report_dates: DataFrame | None = None) -> render.ReportParts:
+    return render.ReportParts(
+        load_table(spark, tables_dir, "reviews", strict=True),
+        load_table(spark, tables_dir, "reviewers", strict=True),
+        report_dates if report_dates is not None else _t(spark, tables_dir, "report_dates"),
+    )
+
+
+def report_section_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return render.section_rows(_parts(spark, tables_dir))
+
+
+def html_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return render.html_table(_parts(spark, tables_dir))
+
+
+def html_section_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return render.html_section(_parts(spark, tables_dir))
+
+
+def report_document_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return render.documents(_parts(spark, tables_dir)).select("as_of", "html")
+
+
+def inline_styles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return render.weekly_report(_parts(spark, tables_dir)).select("as_of", "html")
+
+
+def weekly_report_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The report of every date in report_dates; with ``out_dir`` the HTML files are
+    written too, from a checkpointed result so the reports are computed once."""
+    reports = render.weekly_report(_parts(spark, tables_dir))
+    if out_dir is None:
+        return reports
+    reports = reports.checkpoint()
+    sinks.write_reports(reports, out_dir)
+    return reports
+
+
+def weekly_report_today_job(
+    spark: SparkSession, tables_dir: str, as_of: datetime.date | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """The scheduled run: the report for the current UTC date, taken once at start and
+    used for labels and data alike; ``as_of`` replaces it.  The file is written to
+    ``out_dir`` (by default a fresh folder under the checkpoint folder).  Input that
+    does not match the declared schemas fails the job before anything is written."""
+    day = as_of or datetime.datetime.now(datetime.timezone.utc).date()
+    dates = spark.createDataFrame([(day,)], schemas.REPORT_DATES)
+    reports = render.weekly_report(_parts(spark, tables_dir, dates)).checkpoint()
+    sinks.write_reports(reports, out_dir or work_path(spark, "weekly-report"))
+    return reports
+
+
+def report_sink_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every report as one file per date and read the folder back."""
+    path = out_dir or work_path(spark, "report-files")
+    sinks.write_reports(render.weekly_report(_parts(spark, tables_dir)).select("as_of", "html"), path)
+    return sinks.read_reports(spark, path)
+
+
+def report_backfill_resume_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Backfill every requested date into ``out_dir`` (resuming whatever an earlier
+    run left) and return the completed reports."""
+    path = out_dir or work_path(spark, "report-backfill")
+    backfill.backfill_reports(
+        spark,
+        load_table(spark, tables_dir, "reviews", strict=True),
+        load_table(spark, tables_dir, "reviewers", strict=True),
+        _t(spark, tables_dir, "report_dates"),
+        path,
+    )
+    return backfill.read_backfill(spark, path)

@@ -31,6 +31,7 @@ LOCATIONS = {
             "review_daily_rollup",
         )
     },
+    **{name: "revtally.plans" for name in ("report_section_rows", "html_table", "html_section")},
 }
 
 
