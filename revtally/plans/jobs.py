@@ -12,7 +12,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from revtally import schemas
-from revtally.operators import base, periods, sections
+from revtally.operators import activity, approx, audits, base, periods, reviewer_changes, sections
 from revtally.plans import backfill, render
 from revtally.session import work_path
 from revtally.sources import sinks
@@ -149,3 +149,86 @@ def report_backfill_resume_job(spark: SparkSession, tables_dir: str, out_dir: st
         path,
     )
     return backfill.read_backfill(spark, path)
+
+
+# Audits, activity and estimates.
+
+
+def unknown_reviewer_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.unknown_reviewer_audit(_t(spark, tables_dir, "reviews"), _t(spark, tables_dir, "reviewers"))
+
+
+def duplicate_delivery_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.duplicate_delivery_audit(_t(spark, tables_dir, "reviews"))
+
+
+def orphan_addon_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.orphan_addon_audit(_t(spark, tables_dir, "reviews"), _t(spark, tables_dir, "addons"))
+
+
+report_consistency_check_job = _section(audits.report_consistency_check)
+
+
+def review_enriched_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.review_enriched(
+        _t(spark, tables_dir, "reviews"), _t(spark, tables_dir, "reviewers"), _t(spark, tables_dir, "addons")
+    )
+
+
+def reviewer_weekly_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.reviewer_weekly_summary(_rollup(spark, tables_dir), _t(spark, tables_dir, "report_dates"))
+
+
+def distinct_addons_reviewed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.distinct_addons_reviewed(_t(spark, tables_dir, "reviews"), _t(spark, tables_dir, "report_dates"))
+
+
+def active_week_streaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.active_week_streaks(_rollup(spark, tables_dir))
+
+
+def report_restatement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.report_restatement(_t(spark, tables_dir, "reviews"), _t(spark, tables_dir, "report_dates"))
+
+
+def approx_distinct_addons_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_addons(_t(spark, tables_dir, "reviews"), _t(spark, tables_dir, "report_dates"))
+
+
+def approx_active_reviewers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_active_reviewers(_t(spark, tables_dir, "reviews"), _t(spark, tables_dir, "report_dates"))
+
+
+def approx_risk_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_risk_quantiles(_t(spark, tables_dir, "reviews"), _t(spark, tables_dir, "report_dates"))
+
+
+# Reviewer changes.
+
+
+def reviewer_history_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the reviewer history table to ``out_dir`` (replacing it, so replaying the
+    same changes leaves it unchanged) and read it back."""
+    path = out_dir or work_path(spark, "reviewer-history")
+    history = reviewer_changes.reviewer_history(_t(spark, tables_dir, "reviewers"), _t(spark, tables_dir, "reviewer_updates"))
+    history.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def reviewer_upsert_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the change feed into the reviewer table kept at ``out_dir`` (created from
+    the snapshot on first use) and read the merged table back."""
+    path = out_dir or work_path(spark, "reviewer-table")
+    reviewer_changes.apply_changes_in_place(
+        spark, path, _t(spark, tables_dir, "reviewer_updates"), _t(spark, tables_dir, "reviewers")
+    )
+    return reviewer_changes.read_reviewer_table(spark, path)
+
+
+def point_in_time_volunteer_ratio_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reviewer_changes.point_in_time_volunteer_ratio(
+        _t(spark, tables_dir, "reviews"),
+        _t(spark, tables_dir, "reviewers"),
+        _t(spark, tables_dir, "reviewer_updates"),
+        _t(spark, tables_dir, "report_dates"),
+    )

@@ -29,6 +29,18 @@ LOCATIONS = {
             "report_calendar",
             "review_risk_category",
             "review_daily_rollup",
+            "unknown_reviewer_audit",
+            "duplicate_delivery_audit",
+            "orphan_addon_audit",
+            "report_consistency_check",
+            "review_enriched",
+            "reviewer_weekly_summary",
+            "distinct_addons_reviewed",
+            "active_week_streaks",
+            "report_restatement",
+            "reviewer_history",
+            "reviewer_upsert",
+            "point_in_time_volunteer_ratio",
         )
     },
     **{name: "revtally.plans" for name in ("report_section_rows", "html_table", "html_section")},
