@@ -15,8 +15,8 @@ from revtally import schemas
 from revtally.operators import activity, approx, audits, base, periods, reviewer_changes, sections
 from revtally.plans import backfill, render
 from revtally.session import work_path
-from revtally.sources import sinks
-from revtally.sources.tables import load_table
+from revtally.sources import ingest, sinks
+from revtally.sources.tables import load_table, table_path
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -232,3 +232,24 @@ def point_in_time_volunteer_ratio_job(spark: SparkSession, tables_dir: str) -> D
         _t(spark, tables_dir, "reviewer_updates"),
         _t(spark, tables_dir, "report_dates"),
     )
+
+
+# Ingestion.
+
+
+def review_ingest_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validate and load ``reviews.parquet`` into a clean table partitioned by review
+    day (quarantine beside it) under ``out_dir``; returns the clean table read back."""
+    base_dir = out_dir or work_path(spark, "review-ingest")
+    clean, quarantine = ingest.work_paths(base_dir, "clean", "quarantine")
+    ingest.ingest_reviews(spark, table_path(tables_dir, "reviews"), clean, quarantine)
+    return ingest.read_clean_reviews(spark, clean)
+
+
+def review_incremental_append_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the review log one arrival day at a time to a review table under
+    ``out_dir`` (resuming after the last committed day); returns the table."""
+    base_dir = out_dir or work_path(spark, "review-append")
+    target, progress = ingest.work_paths(base_dir, "reviews", "_progress")
+    ingest.append_arrival_days(spark, load_table(spark, tables_dir, "reviews", strict=True), target, progress)
+    return ingest.read_review_table(spark, target)

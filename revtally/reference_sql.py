@@ -43,7 +43,8 @@ LOCATIONS = {
             "point_in_time_volunteer_ratio",
         )
     },
-    **{name: "revtally.plans" for name in ("report_section_rows", "html_table", "html_section")},
+    **{name: "revtally.plans" for name in ("report_section_rows", "html_table", "html_section", "sql_file_query")},
+    **{name: "revtally.sources" for name in ("review_ingest", "review_incremental_append")},
 }
 
 
