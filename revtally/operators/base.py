@@ -41,17 +41,22 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
-def daily_rollup(reviews: DataFrame, bands=labels.RISK_BANDS) -> DataFrame:
+def daily_rollup(reviews: DataFrame, bands=labels.RISK_BANDS, by_logged_day: bool = False) -> DataFrame:
     """Sums and counts per (review_day, reviewer_id, risk_category) over distinct
     reviews: ``reviews``, ``points`` (null when all null), ``risk_total`` (exact
     DECIMAL(22,2), null when no score), ``risk_scored``.  Summing any column over the
-    days of a period gives that period's figures exactly."""
-    r = distinct_reviews(reviews, "reviewer_id", "reviewed_at", "risk", "points")
-    return r.groupBy(
+    days of a period gives that period's figures exactly.
+
+    With ``by_logged_day`` the rows are also split by the day each review reached the
+    log, so a period can be summed as a report run on a given day saw it."""
+    cols = ["reviewer_id", "reviewed_at", "risk", "points"] + (["logged_at"] if by_logged_day else [])
+    r = distinct_reviews(reviews, *cols)
+    keys = [
         P.day_of("reviewed_at").alias("review_day"),
         F.col("reviewer_id"),
         labels.risk_category("risk", bands).alias("risk_category"),
-    ).agg(
+    ] + ([P.day_of("logged_at").alias("logged_day")] if by_logged_day else [])
+    return r.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("reviews"),
         F.sum("points").alias("points"),
         F.sum("risk").cast("decimal(22,2)").alias("risk_total"),
@@ -69,6 +74,16 @@ def rollup_totals(df: DataFrame, *keys) -> DataFrame:
     )
 
 
+def join_days(rollup: DataFrame, day_map: DataFrame, visible_days: int | None = None) -> DataFrame:
+    """Attach report dates to rollup rows through an (as_of, review_day) map.  With
+    ``visible_days`` only reviews logged before as_of + visible_days 00:00 count (the
+    rollup must carry ``logged_day``)."""
+    j = rollup.join(day_map, "review_day")
+    if visible_days is not None:
+        j = j.where(F.col("logged_day") < F.date_add("as_of", visible_days))
+    return j
+
+
 def week_days(report_dates: DataFrame, days: int = P.WEEK_DAYS) -> DataFrame:
     """(as_of, review_day) for the days of each report week: as_of - days .. as_of - 1."""
     return report_dates.select(
@@ -83,6 +98,13 @@ def quarter_days(report_dates: DataFrame) -> DataFrame:
     )
 
 
+def quarter_to_date_days(report_dates: DataFrame) -> DataFrame:
+    """(as_of, review_day) for the days from the quarter's first day to as_of - 1."""
+    return report_dates.select(
+        "as_of", F.explode(F.sequence(P.quarter_start("as_of"), F.date_sub("as_of", 1))).alias("review_day")
+    ).where((F.col("review_day") < F.col("as_of")) & (F.col("review_day") >= P.quarter_start("as_of")))
+
+
 def quarter_to_date_segments(report_dates: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split each quarter at its report dates so that quarter-to-date sums need no
     per-date copy of every day.

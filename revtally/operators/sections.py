@@ -18,16 +18,22 @@ from revtally.operators import base
 MIN_WEEKLY_REVIEWS = 5
 
 
-def weekly_totals(rollup: DataFrame, report_dates: DataFrame, days: int = P.WEEK_DAYS) -> DataFrame:
+def weekly_totals(
+    rollup: DataFrame, report_dates: DataFrame, days: int = P.WEEK_DAYS, visible_days: int | None = None
+) -> DataFrame:
     """Per (as_of, reviewer_id): the rollup summed over the report week."""
     wd = base.broadcast_if_small(base.week_days(report_dates, days))
-    return base.rollup_totals(rollup.join(wd, "review_day"), "as_of", "reviewer_id")
+    return base.rollup_totals(base.join_days(rollup, wd, visible_days), "as_of", "reviewer_id")
 
 
 def weekly_contributions_facts(
-    rollup: DataFrame, reviewers: DataFrame, report_dates: DataFrame, min_reviews: int = MIN_WEEKLY_REVIEWS
+    rollup: DataFrame,
+    reviewers: DataFrame,
+    report_dates: DataFrame,
+    min_reviews: int = MIN_WEEKLY_REVIEWS,
+    visible_days: int | None = None,
 ) -> DataFrame:
-    totals = weekly_totals(rollup, report_dates).where(
+    totals = weekly_totals(rollup, report_dates, visible_days=visible_days).where(
         F.col("reviewer_id").isNotNull() & (F.col("reviews") >= min_reviews)
     )
     return totals.join(reviewers.select("reviewer_id", "name", "is_staff"), "reviewer_id", "left")
@@ -52,13 +58,15 @@ def weekly_contributions(
     )
 
 
-def grouped_week_totals(rollup: DataFrame, reviewers: DataFrame, report_dates: DataFrame) -> DataFrame:
+def grouped_week_totals(
+    rollup: DataFrame, reviewers: DataFrame, report_dates: DataFrame, visible_days: int | None = None
+) -> DataFrame:
     """Per (as_of, reviewer_id, risk_category) week totals with the reviewer's group.
 
     The reviewer join runs on week aggregates, never on raw reviews, so a hot reviewer
     contributes a few rows rather than a third of the log."""
     wd = base.broadcast_if_small(base.week_days(report_dates))
-    t = base.rollup_totals(rollup.join(wd, "review_day"), "as_of", "reviewer_id", "risk_category")
+    t = base.rollup_totals(base.join_days(rollup, wd, visible_days), "as_of", "reviewer_id", "risk_category")
     return base.with_reviewer_group(t, reviewers)
 
 
@@ -126,17 +134,26 @@ def quarterly_contributions(rollup: DataFrame, reviewers: DataFrame, report_date
     )
 
 
+def quarter_to_date_facts(
+    rollup: DataFrame, reviewers: DataFrame, report_dates: DataFrame, visible_days: int | None = None
+) -> DataFrame:
+    known = rollup.where(F.col("reviewer_id").isNotNull())
+    if visible_days is None:
+        # each day is summed once into the segment between consecutive report dates
+        day_map, pairs = base.quarter_to_date_segments(report_dates)
+        seg = base.rollup_totals(known.join(base.broadcast_if_small(day_map), "review_day"), "segment_end", "reviewer_id")
+        totals = base.rollup_totals(seg.join(base.broadcast_if_small(pairs), "segment_end"), "as_of", "reviewer_id")
+    else:
+        # what each date's run could see depends on the date, so map days per date
+        days = base.broadcast_if_small(base.quarter_to_date_days(report_dates))
+        totals = base.rollup_totals(base.join_days(known, days, visible_days), "as_of", "reviewer_id")
+    return totals.join(reviewers.select("reviewer_id", "name"), "reviewer_id", "left")
+
+
 def quarter_to_date_contributions(rollup: DataFrame, reviewers: DataFrame, report_dates: DataFrame) -> DataFrame:
     """As ``quarterly_contributions`` but over [quarter start, as_of): what a report run
     on that date could have seen."""
-    day_map, pairs = base.quarter_to_date_segments(report_dates)
-    seg = base.rollup_totals(
-        rollup.where(F.col("reviewer_id").isNotNull()).join(base.broadcast_if_small(day_map), "review_day"),
-        "segment_end",
-        "reviewer_id",
-    )
-    totals = base.rollup_totals(seg.join(base.broadcast_if_small(pairs), "segment_end"), "as_of", "reviewer_id")
-    return totals.join(reviewers.select("reviewer_id", "name"), "reviewer_id", "left").select(
+    return quarter_to_date_facts(rollup, reviewers, report_dates).select(
         "as_of", "reviewer_id", "name", "points", F.col("reviews").alias("addons_reviewed")
     )
 

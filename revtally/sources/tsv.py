@@ -1,7 +1,8 @@
 """Tab-separated text with a header line and double-quote quoting.
 
 Fields holding a tab, newline or double quote are enclosed in double quotes with inner
-quotes doubled; an empty field is null; text keeps its blanks and case.  Reading
+quotes doubled; an empty field is null (so an empty string reads back as null);
+text keeps its blanks and case.  Reading
 uses a declared schema (nothing inferred), checks the header against it and fails
 on the first line of the wrong width or a value that does not parse.
 """
@@ -45,6 +46,5 @@ def read_tsv(spark: SparkSession, path: str, schema: T.StructType, multi_line: b
 
 
 def write_tsv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write rows as tab-separated text with one header line per file; empty strings
-    are written as "" so they stay distinct from nulls."""
-    df.write.mode(mode).options(**_COMMON).option("emptyValue", '""').option("quoteAll", "false").csv(path)
+    """Write rows as tab-separated text with one header line per file."""
+    df.write.mode(mode).options(**_COMMON).option("quoteAll", "false").csv(path)

@@ -1,0 +1,83 @@
+"""Stateful stream operators that Spark's built-in aggregations cannot express.
+
+Running quarter totals close seven days after each calendar quarter ends.  Quarters
+differ in length, so no fixed time window matches them; each (quarter, reviewer)
+group keeps its running sums in Spark's state store and is released by an
+event-time timeout when the arrival clock passes its close.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from revtally.functions import periods as P
+from revtally.streaming import reviews as S
+
+QUARTER_POINTS_SCHEMA = T.StructType(
+    [
+        T.StructField("quarter_start", T.DateType()),
+        T.StructField("reviewer_id", T.LongType()),
+        T.StructField("points", T.LongType()),
+        T.StructField("reviews", T.LongType()),
+    ]
+)
+_STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("points", T.LongType()),
+        T.StructField("has_points", T.BooleanType()),
+        T.StructField("reviews", T.LongType()),
+        T.StructField("close_ms", T.LongType()),
+    ]
+)
+
+
+def _quarter_totals(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    quarter_start, reviewer_id = key
+    if state.hasTimedOut:
+        points, has_points, reviews, _ = state.get
+        state.remove()
+        yield pd.DataFrame(
+            {
+                "quarter_start": [quarter_start],
+                "reviewer_id": [reviewer_id],
+                "points": pd.array([points if has_points else None], dtype="Int64"),
+                "reviews": [reviews],
+            }
+        )
+        return
+    points, has_points, reviews, close_ms = state.get if state.exists else (0, False, 0, None)
+    for pdf in batches:
+        reviews += len(pdf)
+        p = pdf["points"].dropna()
+        if len(p):
+            points += int(p.sum())
+            has_points = True
+        close_ms = int(pdf["close_ms"].iloc[0])
+    state.update((points, has_points, reviews, close_ms))
+    state.setTimeoutTimestamp(close_ms)
+    return
+    yield
+
+
+def quarter_points_stream(stream: DataFrame, slack: str = S.DEFAULT_SLACK, lateness_days: int = S.LATENESS_DAYS) -> DataFrame:
+    """(quarter_start, reviewer_id, points, reviews) per calendar quarter of
+    ``reviewed_at``, counting reviews logged before the next quarter's first day +
+    ``lateness_days``; each row is emitted once, when its quarter closes."""
+    s = S.distinct_arrivals(stream, slack).where(F.col("reviewer_id").isNotNull())
+    day = P.day_of("reviewed_at")
+    close = P.midnight(F.date_add(P.next_quarter_start(day), lateness_days))
+    s = s.withColumn("quarter_start", P.quarter_start(day)).withColumn("close", close)
+    s = s.where(F.col("logged_at") < F.col("close")).withColumn(
+        "close_ms", F.unix_millis(F.col("close").cast("timestamp"))
+    )
+    return s.select("quarter_start", "reviewer_id", "points", "close_ms", "arrival").groupBy(
+        "quarter_start", "reviewer_id"
+    ).applyInPandasWithState(
+        _quarter_totals, QUARTER_POINTS_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    )
