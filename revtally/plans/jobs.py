@@ -12,7 +12,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from revtally import schemas
-from revtally.operators import activity, approx, audits, base, periods, reviewer_changes, sections
+from revtally.operators import activity, approx, audits, base, models, periods, reviewer_changes, sections
 from revtally.plans import backfill, render
 from revtally.session import work_path
 from revtally.sources import ingest, sinks
@@ -253,3 +253,25 @@ def review_incremental_append_job(spark: SparkSession, tables_dir: str, out_dir:
     target, progress = ingest.work_paths(base_dir, "reviews", "_progress")
     ingest.append_arrival_days(spark, load_table(spark, tables_dir, "reviews", strict=True), target, progress)
     return ingest.read_review_table(spark, target)
+
+
+# Models.
+
+
+def risk_category_model_job(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Train the risk-category model (saved with its held-out metrics under
+    ``model_dir``) and predict a category for every unscored review."""
+    path = model_dir or work_path(spark, "risk-model")
+    reviews, addons = _t(spark, tables_dir, "reviews"), _t(spark, tables_dir, "addons")
+    models.train_risk_model(reviews, addons, path)
+    return models.predict_unscored(spark, reviews, addons, path)
+
+
+def review_volume_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.review_volume_forecast(
+        _t(spark, tables_dir, "reviews"), _t(spark, tables_dir, "reviewers"), _t(spark, tables_dir, "report_dates")
+    )
+
+
+def reviewer_activity_anomaly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.reviewer_activity_anomaly(_rollup(spark, tables_dir), _t(spark, tables_dir, "report_dates"))
