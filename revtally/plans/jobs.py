@@ -12,7 +12,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from revtally import schemas
-from revtally.operators import activity, approx, audits, base, models, periods, reviewer_changes, sections
+from revtally.operators import activity, approx, audits, base, models, periods, reviewer_changes, rollup_table, sections
 from revtally.plans import backfill, render
 from revtally.session import work_path
 from revtally.sources import ingest, sinks
@@ -51,8 +51,12 @@ def review_risk_category_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return periods.review_risk_category(_t(spark, tables_dir, "reviews"), _t(spark, tables_dir, "reviewers"))
 
 
-def review_daily_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _rollup(spark, tables_dir)
+def review_daily_rollup_job(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Refresh the rollup table at ``table_path`` (partitioned by review day, only
+    changed days rebuilt; a fresh folder by default) and read it back."""
+    path = table_path or work_path(spark, "daily-rollup")
+    rollup_table.refresh_rollup_table(spark, _t(spark, tables_dir, "reviews"), path)
+    return rollup_table.read_rollup_table(spark, path)
 
 
 def _section(fn):

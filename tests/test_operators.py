@@ -6,6 +6,7 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from revtally.operators import audits, base, reviewer_changes, sections
 from revtally.plans import jobs
@@ -202,3 +203,22 @@ def test_review_scan_reads_only_needed_columns(spark, tables_root):
     plan = jobs.weekly_contributions_job(spark, tables_dir)._jdf.queryExecution().executedPlan().toString()
     schemas = [line for line in plan.splitlines() if "ReadSchema" in line and "review_id" in line]
     assert schemas and all("note" not in s and "version" not in s for s in schemas)
+
+
+def test_rollup_table_rebuilds_only_changed_days(spark, tables_root, scratch_dir):
+    from revtally.operators import rollup_table
+
+    reviews = load_table(spark, os.path.join(tables_root, "sf0.001"), "reviews")
+    path = os.path.join(scratch_dir, "rollup")
+    first = rollup_table.refresh_rollup_table(spark, reviews, path)
+    assert len(first) > 100
+    assert rollup_table.refresh_rollup_table(spark, reviews, path) == []
+    # a late delivery lands on one old day, and every review of another day is withdrawn
+    days = sorted(r.d for r in reviews.select(F.to_date("reviewed_at").alias("d")).distinct().collect())
+    late_day, gone_day = days[3], days[10]
+    late = reviews.where(F.to_date("reviewed_at") == F.lit(late_day)).limit(1).withColumn("review_id", F.lit(10**12))
+    changed = reviews.where(F.to_date("reviewed_at") != F.lit(gone_day)).unionByName(late)
+    assert rollup_table.refresh_rollup_table(spark, changed, path) == [late_day, gone_day]
+    got = rollup_table.read_rollup_table(spark, path)
+    want = base.daily_rollup(changed)
+    assert got.count() == want.count() and got.exceptAll(want.select(*got.columns)).count() == 0
