@@ -29,11 +29,14 @@ _FINGERPRINT_SCHEMA = T.StructType(
 
 
 def day_fingerprints(reviews: DataFrame) -> DataFrame:
-    r = base.distinct_reviews(reviews, *[c for c in schemas.REVIEW_COLUMNS if c != "review_id"])
-    h = F.xxhash64(*[F.col(c) for c in schemas.REVIEW_COLUMNS]).cast("decimal(38,0)")
-    return r.groupBy(P.day_of("reviewed_at").alias("review_day")).agg(
-        F.count(F.lit(1)).alias("reviews"), F.sum(h).cast("decimal(38,0)").alias("row_hash_sum")
+    # hash each row before deduplicating, so only (id, day, hash) is shuffled
+    hashed = reviews.select(
+        "review_id",
+        P.day_of("reviewed_at").alias("review_day"),
+        F.xxhash64(*[F.col(c) for c in schemas.REVIEW_COLUMNS]).cast("decimal(38,0)").alias("h"),
     )
+    r = hashed.dropDuplicates(["review_id"])
+    return r.groupBy("review_day").agg(F.count(F.lit(1)).alias("reviews"), F.sum("h").cast("decimal(38,0)").alias("row_hash_sum"))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -59,7 +62,8 @@ def refresh_rollup_table(spark: SparkSession, reviews: DataFrame, table_path: st
         day = P.day_of("reviewed_at")
         part = reviews.where(day.isin(days))
         rollup = base.daily_rollup(part)
-        gone = [d for d in days if d not in {r.review_day for r in current.select("review_day").collect()}]
+        present = {r.review_day for r in current.select("review_day").collect()}
+        gone = [d for d in days if d not in present]
         if gone:
             # a day without reviews any more keeps no rows: write its partition empty
             rollup = rollup.unionByName(
