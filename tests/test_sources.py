@@ -126,3 +126,11 @@ def test_jdbc_pull_resumes_without_gaps_or_repeats(spark, scratch_dir):
     assert ingest.pull_new_reviews(spark, url, "LOG", user, password, target) == 2
     got = sorted(r.review_id for r in ingest.read_review_table(spark, target).collect())
     assert got == [1, 2, 3, 4, 5]
+
+
+def test_sql_file_needs_every_parameter(spark, tables_root):
+    from revtally.plans import sql_file
+
+    views = {n: load_table(spark, os.path.join(tables_root, "sf0.001"), n) for n in ("reviews", "reviewers")}
+    with pytest.raises(Exception, match="UNBOUND_SQL_PARAMETER"):
+        sql_file.run_sql_file(spark, sql_file.packaged_statement(sql_file.QUARTER_REVIEWER_TOTALS), {}, views)
