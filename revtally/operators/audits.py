@@ -30,18 +30,25 @@ def unknown_reviewer_audit(reviews: DataFrame, reviewers: DataFrame) -> DataFram
     return per_reviewer.join(reviewers.select("reviewer_id"), "reviewer_id", "left_anti")
 
 
+def row_fingerprint(df: DataFrame):
+    """A 96-bit fingerprint of every column of a row: two hashes over each value and
+    its null marker, so a null never hashes like a value that moved columns.  Rows
+    that differ get different fingerprints except with probability about 2^-96."""
+    parts = []
+    for c in df.columns:
+        parts += [F.col(c), F.col(c).isNull()]
+    return F.struct(F.xxhash64(*parts).alias("h1"), F.hash(*parts).alias("h2"))
+
+
 def duplicate_delivery_audit(reviews: DataFrame) -> DataFrame:
     """review_ids delivered more than once, with the number of copies and whether any
     two copies differ in any column (nulls equal to each other, text compared exactly).
 
-    Copies differ exactly when the least and greatest row of the id differ."""
-    row = F.struct(*[F.col(c) for c in reviews.columns])
-    agg = reviews.groupBy("review_id").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(row).alias("_lo"), F.max(row).alias("_hi")
-    )
-    return agg.where(F.col("copies") > 1).select(
-        "review_id", "copies", (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("differing")
-    )
+    Copies differ when the least and greatest fingerprint of the id differ.  Only the
+    id and its fingerprint are shuffled, not the rows with their long notes."""
+    fp = reviews.select("review_id", row_fingerprint(reviews).alias("fp"))
+    agg = fp.groupBy("review_id").agg(F.count(F.lit(1)).alias("copies"), F.min("fp").alias("_lo"), F.max("fp").alias("_hi"))
+    return agg.where(F.col("copies") > 1).select("review_id", "copies", (F.col("_lo") != F.col("_hi")).alias("differing"))
 
 
 def orphan_addon_audit(reviews: DataFrame, addons: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ before it is broadcast; beyond the limit the join falls back to a shuffle join.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +33,26 @@ def distinct_reviews(reviews: DataFrame, *columns: str) -> DataFrame:
     return reviews.select(*cols).dropDuplicates(["review_id"])
 
 
+def within_days(reviews: DataFrame, first_day, end_day) -> DataFrame:
+    """Reviews with reviewed_at in [first_day 00:00, end_day 00:00), for periods known on
+    the driver.  The bounds are TIMESTAMP_NTZ literals, so the filter reaches the
+    Parquet scan and row groups outside the range are skipped."""
+    lo = F.lit(datetime.datetime.combine(first_day, datetime.time())).cast("timestamp_ntz")
+    hi = F.lit(datetime.datetime.combine(end_day, datetime.time())).cast("timestamp_ntz")
+    return reviews.where((F.col("reviewed_at") >= lo) & (F.col("reviewed_at") < hi))
+
+
+def report_span(dates: list) -> tuple:
+    """[first day, end day) covering the weeks and whole quarters of report dates."""
+    first = min(min(d - datetime.timedelta(days=P.WEEK_DAYS), d.replace(month=3 * ((d.month - 1) // 3) + 1, day=1)) for d in dates)
+    ends = []
+    for d in dates:
+        q_month = 3 * ((d.month - 1) // 3) + 1
+        nxt = datetime.date(d.year + (q_month + 3 > 12), (q_month + 3 - 1) % 12 + 1, 1)
+        ends.append(max(d, nxt))
+    return first, max(ends)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast ``df`` only after checking it has at most ``max_rows`` rows.
 

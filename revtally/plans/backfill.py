@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from revtally.operators import base
 from revtally.plans import render
 from revtally.sources import sinks
 
@@ -55,8 +56,11 @@ def backfill_reports(
     pending = sorted(r.as_of for r in todo.collect())
     written = 0
     for i in range(0, len(pending), chunk):
-        dates = spark.createDataFrame([(d,) for d in pending[i : i + chunk]], _COMPLETED_SCHEMA)
-        reports = render.weekly_report(render.ReportParts(reviews, reviewers, dates))
+        days = pending[i : i + chunk]
+        dates = spark.createDataFrame([(d,) for d in days], _COMPLETED_SCHEMA)
+        # the chunk's dates are known here, so only their span of the log is read
+        span = base.within_days(reviews, *base.report_span(days))
+        reports = render.weekly_report(render.ReportParts(span, reviewers, dates))
         sinks.write_reports(reports.select("as_of", "html"), reports_path(out_dir))
         dates.write.mode("append").parquet(completed_path(out_dir))
         written += len(pending[i : i + chunk])

@@ -129,7 +129,9 @@ def weekly_report_today_job(
     does not match the declared schemas fails the job before anything is written."""
     day = as_of or datetime.datetime.now(datetime.timezone.utc).date()
     dates = spark.createDataFrame([(day,)], schemas.REPORT_DATES)
-    reports = render.weekly_report(_parts(spark, tables_dir, dates)).checkpoint()
+    reviews = base.within_days(load_table(spark, tables_dir, "reviews", strict=True), *base.report_span([day]))
+    parts = render.ReportParts(reviews, load_table(spark, tables_dir, "reviewers", strict=True), dates)
+    reports = render.weekly_report(parts).checkpoint()
     sinks.write_reports(reports, out_dir or work_path(spark, "weekly-report"))
     return reports
 

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from revtally import schemas
 from revtally.functions import periods as P
-from revtally.operators import reviewer_changes
+from revtally.operators import base, reviewer_changes
 from revtally.plans import render
 from revtally.sources import sinks
 from revtally.streaming import reviews as S
@@ -43,8 +43,13 @@ def merge_new_reviews(spark: SparkSession, batch: DataFrame, target_path: str) -
         if not days:
             return
         new = rows
-        if _exists(spark, target_path):
-            present = spark.read.parquet(target_path).where(F.col("review_day").isin(days)).select("review_id", "review_day")
+        # read just the partitions of those days, by path, instead of listing the table
+        paths = [os.path.join(target_path, f"review_day={d}") for d in days]
+        paths = [p for p in paths if _exists(spark, p)]
+        if paths:
+            present = spark.read.option("basePath", target_path).parquet(*paths).select(
+                "review_id", F.col("review_day").cast("date").alias("review_day")
+            )
             new = rows.join(present, ["review_id", "review_day"], "left_anti")
         new.write.mode("append").partitionBy("review_day").parquet(target_path)
     finally:
@@ -154,10 +159,13 @@ class WeeklyReportWriter:
         if not pending:
             return
         dates = spark.createDataFrame([(d,) for d in pending], schemas.REPORT_DATES)
-        earliest = min(pending)
-        reviews = read_review_table(spark, self.reviews_path).where(
-            F.col("reviewed_at") >= P.midnight(P.quarter_start(F.lit(earliest)))
-        )
+        first_day, end_day = base.report_span(pending)
+        days = [first_day + datetime.timedelta(days=i) for i in range((end_day - first_day).days)]
+        paths = [p for p in (os.path.join(self.reviews_path, f"review_day={d}") for d in days) if _exists(spark, p)]
+        if not paths:
+            return
+        # only the day partitions the pending weeks and their quarters can use
+        reviews = spark.read.option("basePath", self.reviews_path).parquet(*paths).select(*schemas.REVIEW_COLUMNS)
         parts = render.ReportParts(reviews, self.reviewers, dates, visible_days=self.lateness_days, quarter_to_date=True)
         reports = render.weekly_report(parts).checkpoint()
         sinks.write_reports(reports.select("as_of", "html"), self.reports_path)
