@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from revtally.functions import labels
 from revtally.functions import periods as P
 from revtally.operators import base
+from revtally.session import reliable_checkpoint
 
 # Risk category model.
 
@@ -103,7 +104,7 @@ def train_risk_model(reviews: DataFrame, addons: DataFrame, model_dir: str, seed
     scored = rows.where(F.col("risk").isNotNull()).withColumn("label_category", labels.risk_category("risk"))
     # the split is drawn from a materialized table, so its two parts are disjoint and
     # cover every scored review even if a stage is recomputed
-    scored = scored.checkpoint()
+    scored = reliable_checkpoint(scored)
     train, held_out = scored.randomSplit([1 - HOLD_OUT_SHARE, HOLD_OUT_SHARE], seed=seed)
     by_addon, by_version = _encodings(train)
     model = _pipeline(seed).fit(_feature_table(train, by_addon, by_version, training=True))

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from revtally.functions import labels
 from revtally.functions import periods as P
 from revtally.operators import base, sections
+from revtally.session import reliable_checkpoint
 
 UPSERT = "upsert"
 DELETE = "delete"
@@ -124,7 +125,7 @@ def apply_changes_in_place(spark: SparkSession, state_path: str, updates: DataFr
         state = initial_state(reviewers)
     else:
         state = spark.createDataFrame([], STATE_SCHEMA)
-    merged = merge_changes(state, updates).checkpoint()
+    merged = reliable_checkpoint(merge_changes(state, updates))
     merged.write.mode("overwrite").parquet(state_path)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from revtally import schemas
 from revtally.functions import periods as P
 from revtally.operators import base
+from revtally.session import reliable_checkpoint
 
 _FINGERPRINT_SCHEMA = T.StructType(
     [
@@ -48,7 +49,7 @@ def refresh_rollup_table(spark: SparkSession, reviews: DataFrame, table_path: st
     """Bring the rollup table at ``table_path`` up to date with ``reviews``; returns the
     rebuilt days.  Fingerprints live in ``<table_path>/_fingerprints``."""
     fp_path = os.path.join(table_path, "_fingerprints")
-    current = day_fingerprints(reviews).checkpoint()
+    current = reliable_checkpoint(day_fingerprints(reviews))
     if _exists(spark, fp_path):
         stored = spark.read.schema(_FINGERPRINT_SCHEMA).parquet(fp_path)
         changed = current.alias("c").join(stored.alias("s"), "review_day", "full_outer").where(

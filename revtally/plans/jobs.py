@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from revtally import schemas
 from revtally.operators import activity, approx, audits, base, models, periods, reviewer_changes, rollup_table, sections
 from revtally.plans import backfill, render
-from revtally.session import work_path
+from revtally.session import reliable_checkpoint, work_path
 from revtally.sources import ingest, sinks
 from revtally.sources.tables import load_table, table_path
 
@@ -115,7 +115,7 @@ def weekly_report_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     reports = render.weekly_report(_parts(spark, tables_dir))
     if out_dir is None:
         return reports
-    reports = reports.checkpoint()
+    reports = reliable_checkpoint(reports)
     sinks.write_reports(reports, out_dir)
     return reports
 
@@ -131,7 +131,7 @@ def weekly_report_today_job(
     dates = spark.createDataFrame([(day,)], schemas.REPORT_DATES)
     reviews = base.within_days(load_table(spark, tables_dir, "reviews", strict=True), *base.report_span([day]))
     parts = render.ReportParts(reviews, load_table(spark, tables_dir, "reviewers", strict=True), dates)
-    reports = render.weekly_report(parts).checkpoint()
+    reports = reliable_checkpoint(render.weekly_report(parts))
     sinks.write_reports(reports, out_dir or work_path(spark, "weekly-report"))
     return reports
 

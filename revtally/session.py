@@ -54,6 +54,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or local
 
 
+def reliable_checkpoint(df):
+    """``df.checkpoint()`` into the shared checkpoint folder (set up first if this is a
+    local session without one): materializes ``df`` and cuts its lineage, so later
+    steps neither recompute it nor read files they are about to replace."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the shared checkpoint folder, for job outputs."""
     base = checkpoint_dir(spark)

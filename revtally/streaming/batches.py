@@ -20,6 +20,7 @@ from revtally import schemas
 from revtally.functions import periods as P
 from revtally.operators import base, reviewer_changes
 from revtally.plans import render
+from revtally.session import reliable_checkpoint
 from revtally.sources import sinks
 from revtally.streaming import reviews as S
 
@@ -167,7 +168,7 @@ class WeeklyReportWriter:
         # only the day partitions the pending weeks and their quarters can use
         reviews = spark.read.option("basePath", self.reviews_path).parquet(*paths).select(*schemas.REVIEW_COLUMNS)
         parts = render.ReportParts(reviews, self.reviewers, dates, visible_days=self.lateness_days, quarter_to_date=True)
-        reports = render.weekly_report(parts).checkpoint()
+        reports = reliable_checkpoint(render.weekly_report(parts))
         sinks.write_reports(reports.select("as_of", "html"), self.reports_path)
         reports.select(
             F.col("as_of").alias("week_end"), "weekly_rows", "ratio_rows", "quarterly_rows"
