@@ -162,12 +162,10 @@ def review_volume_forecast(reviews: DataFrame, reviewers: DataFrame, report_date
     weekly counts two to six weeks back, counting only reviews logged before the
     week began (so the forecast could have been made then)."""
     daily = _group_days(reviews, reviewers)
-    first_day = daily.agg(F.min("review_day").alias("first_day"))
-    dates = (
-        report_dates.select("as_of")
-        .where(F.dayofweek("as_of") == 2)
-        .join(F.broadcast(first_day), F.col("as_of") >= F.date_add("first_day", MIN_HISTORY_DAYS))
-        .select("as_of")
+    # the first review day is a one-value subquery, so no join is needed to compare with it
+    first_day = daily.select(F.min("review_day")).scalar()
+    dates = report_dates.select("as_of").where(
+        (F.dayofweek("as_of") == 2) & (F.col("as_of") >= F.date_add(first_day, MIN_HISTORY_DAYS))
     )
     groups = F.array(*[F.lit(g) for g in labels.REVIEWER_GROUPS])
     grid = dates.select("as_of", F.explode(groups).alias("reviewer_group"))
