@@ -51,6 +51,15 @@ def midnight(d) -> Column:
     return F.to_timestamp_ntz(F.date_format(_col(d), DATE_PATTERN))
 
 
+def utc_instant(ts) -> Column:
+    """The TIMESTAMP whose UTC wall clock equals a TIMESTAMP_NTZ value (or a date at
+    00:00), whatever the session time zone, for event-time windows and watermarks."""
+    t = _col(ts)
+    return F.make_timestamp_ltz(
+        F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.date_part(F.lit("SECOND"), t), F.lit("UTC")
+    )
+
+
 def week_ending_monday(ts) -> Column:
     """The first Monday m with m 00:00 later than the timestamp: the end of the
     Monday-ending week that holds it."""

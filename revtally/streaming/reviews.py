@@ -1,7 +1,7 @@
 """Structured Streaming over the review log.
 
 The log arrives as Parquet files in arrival (``logged_at``) order.  Every stream is
-read with the declared schema; ``arrival`` (``logged_at`` as TIMESTAMP) is the event
+read with the declared schema; ``arrival`` (``logged_at`` as a UTC instant) is the event
 time, so the watermark follows the arrival clock.  Repeated deliveries are identical
 copies with the same ``logged_at``, so de-duplicating on (review_id, arrival) under
 the watermark drops every repeat while keeping state only for recent arrivals; a
@@ -15,7 +15,9 @@ not depend on how the stream is split into batches; later rows go to the late-re
 quarantine.  Counted rows of week m were all logged in [m - 7 days, m + 7 days), a
 14-day window sliding by 7 days on the arrival clock, aligned to Mondays.  Grouping
 by that window lets Spark's own append-mode aggregation release a week's state once
-the watermark passes m + 7 days, i.e. once the week has closed.
+the watermark passes m + 7 days, i.e. once the week has closed.  Windows are aligned
+on UTC epoch time, so the arrival clock is the UTC instant of the zone-free
+``logged_at`` and the result does not depend on the session time zone.
 """
 
 from __future__ import annotations
@@ -57,7 +59,7 @@ def require_filled(df: DataFrame, columns=("review_id", "addon_id", "action", "r
 
 def distinct_arrivals(stream: DataFrame, slack: str = DEFAULT_SLACK) -> DataFrame:
     """Checked rows with the ``arrival`` event time, repeats dropped."""
-    s = require_filled(stream).withColumn("arrival", F.col("logged_at").cast("timestamp"))
+    s = require_filled(stream).withColumn("arrival", P.utc_instant("logged_at"))
     return s.withWatermark("arrival", slack).dropDuplicates(["review_id", "arrival"])
 
 
@@ -79,11 +81,7 @@ def counted_in_week_window(df: DataFrame, lateness_days: int = LATENESS_DAYS) ->
     size = f"{7 + lateness_days} days"
     c = with_week(df, lateness_days).where("counted")
     c = c.select(F.window("arrival", size, "7 days", MONDAY_OFFSET).alias("w"), "*")
-    return c.where(F.to_date(F.col("w.start")) == F.date_sub("week_end", 7))
-
-
-def _week_end_of(w: str = "w", lateness_days: int = LATENESS_DAYS) -> Column:
-    return F.date_sub(F.to_date(F.col(f"{w}.end")), lateness_days)
+    return c.where(F.col("w.start") == P.utc_instant(P.midnight(F.date_sub("week_end", 7))))
 
 
 def weekly_contributions_stream(
@@ -93,13 +91,13 @@ def weekly_contributions_stream(
     for reviewers with at least ``min_reviews`` counted reviews, emitted once per week
     when it closes."""
     c = counted_in_week_window(distinct_arrivals(stream, slack))
-    agg = c.groupBy("w", "reviewer_id").agg(
+    agg = c.groupBy("w", "week_end", "reviewer_id").agg(
         F.count(F.lit(1)).alias("reviews"), F.sum("points").alias("points"), F.sum("risk").alias("risk_total")
     )
     agg = agg.where(F.col("reviewer_id").isNotNull() & (F.col("reviews") >= min_reviews))
     names = base.broadcast_if_small(reviewers.select("reviewer_id", "name", "is_staff"))
     return agg.join(names, "reviewer_id", "left").select(
-        _week_end_of().alias("week_end"),
+        "week_end",
         "reviewer_id",
         "name",
         "is_staff",
@@ -119,21 +117,21 @@ def risk_profile_stream(stream: DataFrame, reviewers: DataFrame, slack: str = DE
     """(week_end, risk_category, all_reviewers, volunteers) per closed week, for the
     categories with counted reviews."""
     g = _grouped(stream, reviewers, slack).withColumn("risk_category", labels.risk_category("risk"))
-    agg = g.groupBy("w", "risk_category").agg(
+    agg = g.groupBy("w", "week_end", "risk_category").agg(
         F.count(F.lit(1)).alias("all_reviewers"),
         F.count_if(F.col("reviewer_group") == labels.VOLUNTEERS).alias("volunteers"),
     )
-    return agg.select(_week_end_of().alias("week_end"), "risk_category", "all_reviewers", "volunteers")
+    return agg.select("week_end", "risk_category", "all_reviewers", "volunteers")
 
 
 def volunteer_ratio_stream(stream: DataFrame, reviewers: DataFrame, slack: str = DEFAULT_SLACK) -> DataFrame:
     """(week_end, reviewer_group, total_risk, avg_risk, addons_reviewed) per closed week."""
     g = _grouped(stream, reviewers, slack)
-    agg = g.groupBy("w", "reviewer_group").agg(
+    agg = g.groupBy("w", "week_end", "reviewer_group").agg(
         F.count(F.lit(1)).alias("reviews"), F.sum("risk").alias("risk_total"), F.count("risk").alias("risk_scored")
     )
     return agg.select(
-        _week_end_of().alias("week_end"),
+        "week_end",
         "reviewer_group",
         F.col("risk_total").cast("double").alias("total_risk"),
         base.mean_of(F.col("risk_total"), F.col("risk_scored")).alias("avg_risk"),
@@ -146,13 +144,13 @@ def late_review_quarantine(stream: DataFrame, slack: str = DEFAULT_SLACK, latene
     reviewed_at, logged_at, days_late), days_late counted in whole days from the close."""
     late = with_week(distinct_arrivals(stream, slack), lateness_days).where(~F.col("counted"))
     close = _midnight_after(F.col("week_end"), lateness_days)
-    seconds = F.unix_timestamp(F.col("logged_at").cast("timestamp")) - F.unix_timestamp(close.cast("timestamp"))
+    # whole days between two zone-free timestamps, so no time-zone shift enters
     return late.select(
         "review_id",
         "week_end",
         "reviewed_at",
         "logged_at",
-        F.floor(seconds / 86400).cast("int").alias("days_late"),
+        F.timestamp_diff("DAY", close, F.col("logged_at")).cast("int").alias("days_late"),
     )
 
 

@@ -8,9 +8,11 @@ event-time timeout when the arrival clock passes its close.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,6 +67,11 @@ def _quarter_totals(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
     yield
 
 
+# Ship this module's state function to Python workers by value, so executors need
+# pandas but not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def quarter_points_stream(stream: DataFrame, slack: str = S.DEFAULT_SLACK, lateness_days: int = S.LATENESS_DAYS) -> DataFrame:
     """(quarter_start, reviewer_id, points, reviews) per calendar quarter of
     ``reviewed_at``, counting reviews logged before the next quarter's first day +
@@ -74,7 +81,7 @@ def quarter_points_stream(stream: DataFrame, slack: str = S.DEFAULT_SLACK, laten
     close = P.midnight(F.date_add(P.next_quarter_start(day), lateness_days))
     s = s.withColumn("quarter_start", P.quarter_start(day)).withColumn("close", close)
     s = s.where(F.col("logged_at") < F.col("close")).withColumn(
-        "close_ms", F.unix_millis(F.col("close").cast("timestamp"))
+        "close_ms", F.unix_millis(P.utc_instant("close"))
     )
     return s.select("quarter_start", "reviewer_id", "points", "close_ms", "arrival").groupBy(
         "quarter_start", "reviewer_id"
