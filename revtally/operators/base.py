@@ -37,8 +37,8 @@ def within_days(reviews: DataFrame, first_day, end_day) -> DataFrame:
     """Reviews with reviewed_at in [first_day 00:00, end_day 00:00), for periods known on
     the driver.  The bounds are TIMESTAMP_NTZ literals, so the filter reaches the
     Parquet scan and row groups outside the range are skipped."""
-    lo = F.lit(datetime.datetime.combine(first_day, datetime.time())).cast("timestamp_ntz")
-    hi = F.lit(datetime.datetime.combine(end_day, datetime.time())).cast("timestamp_ntz")
+    lo = F.lit(f"{first_day.isoformat()} 00:00:00").cast("timestamp_ntz")
+    hi = F.lit(f"{end_day.isoformat()} 00:00:00").cast("timestamp_ntz")
     return reviews.where((F.col("reviewed_at") >= lo) & (F.col("reviewed_at") < hi))
 
 
