@@ -26,11 +26,30 @@ BROADCAST_MAX_ROWS = 2_000_000
 HOT_KEY_SHARE = 0.001
 
 
+# Column metadata key set on ``review_id`` by readers of tables that already hold one
+# row per review (the clean review table), so deduplicating again can be skipped.
+DISTINCT_MARK = "revtally.distinct_review_id"
+
+
+def mark_distinct(reviews: DataFrame) -> DataFrame:
+    """Declare that ``reviews`` holds one row per review_id (kept through projections
+    and filters of this DataFrame; re-read after combining it with other data)."""
+    return reviews.withColumn("review_id", F.col("review_id").alias("review_id", metadata={DISTINCT_MARK: True}))
+
+
+def is_marked_distinct(reviews: DataFrame) -> bool:
+    return bool(reviews.schema["review_id"].metadata.get(DISTINCT_MARK))
+
+
 def distinct_reviews(reviews: DataFrame, *columns: str) -> DataFrame:
     """One row per ``review_id``.  Repeated deliveries are identical copies, so any
-    copy stands for the review.  Only the named columns travel through the shuffle."""
+    copy stands for the review.  Only the named columns travel through the shuffle;
+    a table marked distinct (``mark_distinct``) is not shuffled at all."""
     cols = list(dict.fromkeys(("review_id",) + columns)) if columns else reviews.columns
-    return reviews.select(*cols).dropDuplicates(["review_id"])
+    projected = reviews.select(*cols)
+    if is_marked_distinct(reviews):
+        return projected
+    return projected.dropDuplicates(["review_id"])
 
 
 def within_days(reviews: DataFrame, first_day, end_day) -> DataFrame:

@@ -134,3 +134,21 @@ def test_sql_file_needs_every_parameter(spark, tables_root):
     views = {n: load_table(spark, os.path.join(tables_root, "sf0.001"), n) for n in ("reviews", "reviewers")}
     with pytest.raises(Exception, match="UNBOUND_SQL_PARAMETER"):
         sql_file.run_sql_file(spark, sql_file.packaged_statement(sql_file.QUARTER_REVIEWER_TOTALS), {}, views)
+
+
+def test_clean_table_skips_the_dedup_shuffle(spark, tables_root, scratch_dir):
+    from revtally.operators import base, sections
+
+    tables_dir = os.path.join(tables_root, "sf0.01")
+    clean, quarantine = os.path.join(scratch_dir, "clean"), os.path.join(scratch_dir, "q")
+    ingest.ingest_reviews(spark, os.path.join(tables_dir, "reviews.parquet"), clean, quarantine)
+    table = ingest.read_clean_reviews(spark, clean)
+    assert base.is_marked_distinct(table.where("review_day >= date'2024-01-01'").select("review_id", "risk"))
+    raw = load_table(spark, tables_dir, "reviews")
+    reviewers = load_table(spark, tables_dir, "reviewers")
+    dates = load_table(spark, tables_dir, "report_dates")
+    from_clean = sections.weekly_contributions(base.daily_rollup(table), reviewers, dates)
+    from_raw = sections.weekly_contributions(base.daily_rollup(raw), reviewers, dates)
+    assert sorted(from_clean.collect()) == sorted(from_raw.collect())
+    plan = spark._jvm.PythonSQLUtils.explainString(base.distinct_reviews(table)._jdf.queryExecution(), "simple")
+    assert "Exchange" not in plan
