@@ -1,6 +1,6 @@
 """Reviewer activity beyond the report sections: weekly summaries with ranks, distinct
-add-ons, qualifying-week streaks, late-arrival restatements and the enriched review
-table."""
+add-ons, qualifying-week streaks, late-arrival restatements, the enriched review table
+and the quarterly leaderboard."""
 
 from __future__ import annotations
 
@@ -117,3 +117,31 @@ def review_enriched(reviews: DataFrame, reviewers: DataFrame, addons: DataFrame)
         "points",
         labels.risk_category("risk").alias("risk_category"),
     )
+
+
+def reviewer_quarter_leaderboard(rollup: DataFrame, reviewers: DataFrame) -> DataFrame:
+    """Per calendar quarter with activity and per known reviewer id: reviews, points,
+    rank by points (ties share a rank, null points last) and the reviewer's share of
+    the quarter's points, for recognition posts.  Ranks come from per-value counts, so
+    no window spans a whole quarter."""
+    per = base.rollup_totals(
+        rollup.where(F.col("reviewer_id").isNotNull()).withColumn("quarter_start", P.quarter_start("review_day")),
+        "quarter_start",
+        "reviewer_id",
+    )
+    totals = per.groupBy("quarter_start").agg(F.sum("points").alias("quarter_points"))
+    ranked = ordering.add_rank_desc(per.select("quarter_start", "reviewer_id", "reviews", "points"), ["quarter_start"], "points", "points_rank")
+    out = ranked.join(base.broadcast_if_small(totals), "quarter_start").join(
+        reviewers.select("reviewer_id", "name", "is_staff"), "reviewer_id", "left"
+    )
+    share = F.when(F.col("quarter_points") > 0, F.coalesce(F.col("points"), F.lit(0)).cast("double") / F.col("quarter_points"))
+    return out.select(
+        "quarter_start",
+        "reviewer_id",
+        "name",
+        "is_staff",
+        "reviews",
+        "points",
+        "points_rank",
+        share.alias("points_share"),
+    )

@@ -281,3 +281,7 @@ def review_volume_forecast_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 def reviewer_activity_anomaly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.reviewer_activity_anomaly(_rollup(spark, tables_dir), _t(spark, tables_dir, "report_dates"))
+
+
+def reviewer_quarter_leaderboard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.reviewer_quarter_leaderboard(_rollup(spark, tables_dir), _t(spark, tables_dir, "reviewers"))

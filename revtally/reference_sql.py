@@ -41,6 +41,7 @@ LOCATIONS = {
             "reviewer_history",
             "reviewer_upsert",
             "point_in_time_volunteer_ratio",
+            "reviewer_quarter_leaderboard",
         )
     },
     **{name: "revtally.plans" for name in ("report_section_rows", "html_table", "html_section", "sql_file_query")},
