@@ -20,6 +20,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -163,17 +164,21 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
 
 def toxic_spans(docs: DataFrame, model: ToxicityModel, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """Every significant toxic passage: id, first word, end (exclusive), sum of weights."""
-    def spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc, text in zip(batch["id"], batch["text"]):
+            found = []
+            for i, text in enumerate(batch["text"].to_pylist()):
                 passages, words = toxic_passages(text, model)
-                rows += [(doc, *p) for p in passages if evidence([p], words, model) >= model.cut]
-            yield pd.DataFrame(rows, columns=["id", "first_word", "end_word", "weight"])
+                found += [(i, *p) for p in passages if evidence([p], words, model) >= model.cut]
+            rows, *columns = zip(*found) if found else [[]] * 4
+            kinds = [pa.int64(), pa.int64(), pa.float64()]
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"].take(pa.array(rows, pa.int64())), *map(pa.array, columns, kinds)],
+                ["id", "first_word", "end_word", "weight"])
 
     source = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
     kind = source.schema["id"].dataType.simpleString()
-    return source.mapInPandas(spans, f"id {kind}, first_word long, end_word long, weight double").withColumnRenamed("id", id_col)
+    return source.mapInArrow(spans, f"id {kind}, first_word long, end_word long, weight double").withColumnRenamed("id", id_col)
 
 
 def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
