@@ -260,8 +260,9 @@ def remove_repeated_passages(docs: DataFrame, text_col: str = "text", window: in
         places.drop("places").join(shared, "minimiser").groupBy("a", "b")
         .agg(F.collect_set(F.struct("minimiser", "parts", "start", "n")).alias("places"))
     )
+    # ``row`` goes along unused: with equal columns both joins share one shuffle of the texts.
     marks = (
-        keyed.join(listed, ["a", "b"]).select("a", "b", "text", "places")
+        keyed.join(listed, ["a", "b"]).select("row", "a", "b", "text", "places")
         .mapInArrow(_packed(window), "minimiser long, part long, parts long, a long, b long, start int, n int, words string")
         .repartition("minimiser", "part").sortWithinPartitions("minimiser", "part")
         .mapInArrow(_counted(window), "a long, b long, start int, mask long, window string")
