@@ -1,11 +1,11 @@
 """Byte-pair encoding and decoding of whole texts, with encoded parts used again.
 
 A text is cut into chunks where a rolling hash of the bytes before a white space says so, so
-documents that share a passage share its chunks.  A chunk met before in a task is not encoded
-again, nor is a word of a new chunk.  A chunk ends at white space, but that alone does not
-make a join exact.  So each join is encoded afresh with the words on both sides; where that
-does not agree with the parts, the chunks are merged and encoded as one, join after join,
-until it does.
+documents that share a passage share its chunks, and a chunk met before in a task is not
+encoded again.  A chunk ends at white space, but that alone does not make a join exact.  So
+the words on both sides of each join are encoded together; where that does not agree with the
+end of one chunk and the start of the next, the two are merged and encoded as one, join after
+join, until it does.
 
 Tokenizers must separate text at ASCII white space that follows other characters, as those
 with a word pattern do.  Null texts have no tokens and decode to an empty text.
@@ -26,12 +26,12 @@ from tokenizers import Tokenizer
 
 from revtally.llm.tables import packed_rows, read_table, unpacked_rows
 
-# White space with the word after it; U+001C to U+001F are white space to Python only.
-PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+# The last word of a chunk and the first of the next, with the white space before them.
+LAST_WORD, FIRST_WORD = re.compile(r"\s*\S*\Z"), re.compile(r"\s*\S*")
 # One in so many word ends is a chunk end.
-WORDS_PER_CHUNK = 64
+WORDS_PER_CHUNK = 128
 # Entries of a task's tables; a full one is emptied and fills again with what is in use.
-REMEMBERED = 200_000
+REMEMBERED = 20_000
 # Bytes of text in one batch of results, unless a single document is longer.
 BATCH_BYTES = 4_000_000
 
@@ -53,73 +53,52 @@ def content_chunks(text: str) -> list[str]:
 
 
 class ChunkEncoder:
-    """Encodes and decodes texts as ``tokenizer`` does, reusing parts."""
+    """Encodes and decodes texts as ``tokenizer`` does, using encoded chunks again."""
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
-        self.ids: dict[str, bytes] = {}
-        self.texts: dict[str, str] = {}
-        self.chunks: dict[str, tuple[bytes, str]] = {}
-        self.joins: dict[tuple[str, str], bool] = {}
-        one = self._direct("a")
-        both = np.frombuffer(one[0] * 2, np.uint32).tolist()
+        self.known: dict[str, tuple[bytes, str]] = {}
+        self.joins: dict[str, bytes] = {}
+        one, ids = self._encoded(["a"])[0]
         # What the decoder puts between two words: a space or nothing.
-        self.glue = self._decoded([both])[0][len(one[1]): -len(one[1])] if one[1] else ""
+        self.glue = tokenizer.decode(ids * 2, skip_special_tokens=False)[len(one[1]): -len(one[1])] if one[1] else ""
 
-    def _decoded(self, ids: list[list[int]]) -> list[str]:
-        return self.tokenizer.decode_batch(ids, skip_special_tokens=False)
+    def _encoded(self, texts: list[str]) -> list[tuple[tuple[bytes, str], list[int]]]:
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        decoded = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
+        return [((np.array(i, np.uint32).tobytes(), d), i) for i, d in zip(ids, decoded)]
 
-    def _direct(self, text: str) -> tuple[bytes, str]:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, np.uint32).tobytes(), self._decoded([ids])[0]
-
-    def _joined(self, ids: list[bytes], texts: list[str]) -> tuple[bytes, str]:
-        return b"".join(ids), self.glue.join(filter(None, texts))
-
-    def learn(self, texts: list[str]) -> None:
-        """Encode the words of ``texts`` that are not known yet, in one call."""
-        if len(self.ids) > REMEMBERED:
-            self.ids.clear()
-            self.texts.clear()
+    def _learn(self, chunks: set[str], joins: set[str]) -> None:
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
         if len(self.joins) > REMEMBERED:
             self.joins.clear()
-        if len(self.chunks) > REMEMBERED // 50:
-            self.chunks.clear()
-        new = list({p for text in texts for p in PIECE.findall(text)}.difference(self.ids))
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        self.ids.update(zip(new, (np.array(i, np.uint32).tobytes() for i in ids)))
-        self.texts.update(zip(new, self._decoded(ids)))
-
-    def _chunk(self, chunk: str) -> tuple[bytes, str]:
-        known = self.chunks.get(chunk)
-        if known is None:
-            pieces = PIECE.findall(chunk)
-            known = self.chunks[chunk] = self._joined(
-                [*map(self.ids.__getitem__, pieces)], [*map(self.texts.__getitem__, pieces)])
-        return known
-
-    def _agrees(self, left: str, right: str) -> bool:
-        """Whether the parts on both sides of a join are what encoding it as a whole gives."""
-        tail, head = left[left.rfind(" ", 0, -1) + 1:], PIECE.match(right)[0]
-        known = self.joins.get((tail, head))
-        if known is None:
-            parts = [self._direct(tail), self._direct(head)]
-            known = self.joins[tail, head] = self._direct(tail + head) == self._joined(*zip(*parts))
-        return known
-
-    def run(self, text: str) -> tuple[bytes, str]:
-        """Token ids (32-bit each) and decoded text."""
-        chunks = content_chunks(text)
-        parts, last = [], chunks[0]
-        encoded = self._chunk(last)
-        for chunk in chunks[1:]:
-            if self._agrees(last, chunk):
+        new = list(chunks.difference(self.known))
+        self.known.update(zip(new, (both for both, _ in self._encoded(new))))
+        new = list(joins.difference(self.joins))
+        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self.joins.update(zip(new, (np.array(e.ids, np.uint32).tobytes() for e in encoded)))
+
+    def run(self, texts: list[str]) -> list[tuple[bytes, str]]:
+        """Token ids (32 bits each) and decoded text of each text."""
+        cut = [content_chunks(t) for t in texts]
+        joins = [[LAST_WORD.search(a, max(0, a.rfind(" ", 0, -1)))[0] + FIRST_WORD.match(b)[0]
+                  for a, b in zip(chunks, chunks[1:])] for chunks in cut]
+        self._learn({c for chunks in cut for c in chunks}, {j for some in joins for j in some})
+        return [self._joined(chunks, some) for chunks, some in zip(cut, joins)]
+
+    def _joined(self, chunks: list[str], joins: list[str]) -> tuple[bytes, str]:
+        parts, last, encoded = [], chunks[0], self.known[chunks[0]]
+        for chunk, join in zip(chunks[1:], joins):
+            following, around = self.known[chunk], self.joins[join]
+            if any(encoded[0].endswith(around[:i]) and following[0].startswith(around[i:]) for i in range(0, len(around) + 1, 4)):
                 parts.append(encoded)
-                last, encoded = chunk, self._chunk(chunk)
+                last, encoded = chunk, following
             else:
                 last += chunk
-                encoded = self._direct(last)
-        return self._joined(*zip(*parts, encoded))
+                encoded = self._encoded([last])[0][0]
+        ids, decoded = zip(*parts, encoded)
+        return b"".join(ids), self.glue.join(filter(None, decoded))
 
 
 def text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,8 +130,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, text_col: str = "text
         encoder = ChunkEncoder(tokenizer)
         for batch in text_batches(batches):
             texts = [t or "" for t in batch["text"].to_pylist()]
-            encoder.learn(texts)
-            ids, decoded = zip(*map(encoder.run, texts))
+            ids, decoded = zip(*encoder.run(texts))
             yield pa.RecordBatch.from_arrays(
                 [batch["row"], batch["text"], id_arrays(ids), pa.array(decoded, pa.string())],
                 ["row", "text", "token_ids", "decoded"])

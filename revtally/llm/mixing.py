@@ -21,10 +21,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revtally.llm.tables import content_key, read_table
+from revtally.operators.base import broadcast_if_small
 
 STEP_RATE = 8.0
 # Weights follow the size of a source to this power if none are given, so that small ones gain.
 TEMPERING = 0.5
+# Up to this many sources their rates (half a kilobyte each) are sent to every executor.
+MAX_BROADCAST_SOURCES = 50_000
 _TERMS = 60  # P(more than 60 at a mean of 8) is below 1e-30
 
 
@@ -68,6 +71,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, size: float |
     rates = source_rates(docs, text_col, source_col, weights, size).select(
         "source", F.greatest(F.ceil(F.col("rate") / STEP_RATE), F.lit(1)).cast("int").alias("draws"), "rate")
     rates = rates.select("source", "draws", _cumulative(F.col("rate") / F.col("draws")).alias("cumulative"))
+    rates = broadcast_if_small(rates, MAX_BROADCAST_SOURCES)
     keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
                         F.col(f"`{source_col}`").cast("string").alias("from"), content_key(docs, seed).alias("key"))
     drawn = keyed.join(rates, F.col("from").eqNullSafe(F.col("source"))).withColumn("copies", F.aggregate(
