@@ -75,11 +75,9 @@ def report_span(dates: list) -> tuple:
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast ``df`` only after checking it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows.  Larger inputs are returned as they
-    are and joined by shuffle (or broadcast later by adaptive execution if their
-    runtime size allows)."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    Larger inputs are returned as they are and joined by shuffle (or broadcast later by
+    adaptive execution if their runtime size allows)."""
+    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def daily_rollup(reviews: DataFrame, bands=labels.RISK_BANDS, by_logged_day: bool = False) -> DataFrame:

@@ -230,9 +230,9 @@ def reviewer_activity_anomaly(rollup: DataFrame, report_dates: DataFrame) -> Dat
         .agg(
             F.count(F.lit(1)).alias("active_weeks"),
             (F.sum("reviews") / n).alias("mean_reviews"),
-            (F.sum(F.col("reviews") * F.col("reviews")) / n).alias("sq_reviews"),
+            (F.sum(F.col("reviews").cast("double") * F.col("reviews")) / n).alias("sq_reviews"),
             (F.sum("points") / n).alias("mean_points"),
-            (F.sum(F.col("points") * F.col("points")) / n).alias("sq_points"),
+            (F.sum(F.col("points").cast("double") * F.col("points")) / n).alias("sq_points"),
             F.sum("high").alias("h_high"),
             F.sum("scored").alias("h_scored"),
         )

@@ -30,11 +30,13 @@ _FINGERPRINT_SCHEMA = T.StructType(
 
 
 def day_fingerprints(reviews: DataFrame) -> DataFrame:
-    # hash each row before deduplicating, so only (id, day, hash) is shuffled
+    # Hash each row before deduplicating, so only (id, day, hash) is shuffled.  A hash skips
+    # nulls, so which columns are null is hashed too.  Only what the rollup uses is read.
+    used = [F.col(c) for c in ("review_id", "reviewer_id", "reviewed_at", "risk", "points")]
     hashed = reviews.select(
         "review_id",
         P.day_of("reviewed_at").alias("review_day"),
-        F.xxhash64(*[F.col(c) for c in schemas.REVIEW_COLUMNS]).cast("decimal(38,0)").alias("h"),
+        F.xxhash64(*used, *[c.isNull() for c in used]).cast("decimal(38,0)").alias("h"),
     )
     r = hashed.dropDuplicates(["review_id"])
     return r.groupBy("review_day").agg(F.count(F.lit(1)).alias("reviews"), F.sum("h").cast("decimal(38,0)").alias("row_hash_sum"))

@@ -110,13 +110,10 @@ def inline_styles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weekly_report_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The report of every date in report_dates; with ``out_dir`` the HTML files are
-    written too, from a checkpointed result so the reports are computed once."""
-    reports = render.weekly_report(_parts(spark, tables_dir))
-    if out_dir is None:
-        return reports
-    reports = reliable_checkpoint(reports)
-    sinks.write_reports(reports, out_dir)
+    """The report of every date in report_dates, and one HTML file for each in ``out_dir`` (by
+    default a fresh folder under the checkpoint folder)."""
+    reports = reliable_checkpoint(render.weekly_report(_parts(spark, tables_dir)))
+    sinks.write_reports(reports, out_dir or work_path(spark, "weekly-reports"))
     return reports
 
 

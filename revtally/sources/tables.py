@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -30,15 +32,25 @@ def check_schema(found: T.StructType, declared: T.StructType, where: str) -> Non
         raise SchemaMismatch(f"{where}: " + "; ".join(problems))
 
 
+def check_files(spark: SparkSession, files: list[str], declared: T.StructType) -> None:
+    """Fail unless each of the Parquet files has the declared columns and types."""
+    def check(file: str) -> None:
+        check_schema(spark.read.parquet(unquote(file)).schema, declared, file)
+
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(check, files))
+
+
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType, strict: bool = False) -> DataFrame:
     """Read Parquet under a declared schema.
 
-    With ``strict`` the files' own footer schema is compared first, so a file of
+    With ``strict`` the schema in every file's footer is compared first, so one file of
     another schema fails the job instead of yielding null columns.
     """
+    df = spark.read.schema(schema).parquet(path)
     if strict:
-        check_schema(spark.read.parquet(path).schema, schema, path)
-    return spark.read.schema(schema).parquet(path)
+        check_files(spark, df.inputFiles(), schema)
+    return df
 
 
 def table_path(tables_dir: str, name: str) -> str:

@@ -22,6 +22,7 @@ from revtally.operators import base, reviewer_changes
 from revtally.plans import render
 from revtally.session import reliable_checkpoint
 from revtally.sources import sinks
+from revtally.sources.tables import check_files
 from revtally.streaming import reviews as S
 
 
@@ -30,10 +31,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
+def check_batch_files(spark: SparkSession, batch: DataFrame) -> None:
+    """Fail if a file of the batch has another schema; its missing columns would read as nulls."""
+    if S.SOURCE_FILE in batch.columns:
+        # one name per file of the trigger
+        check_files(spark, [r[0] for r in batch.select(S.SOURCE_FILE).distinct().collect()], schemas.REVIEWS)
+
+
 def merge_new_reviews(spark: SparkSession, batch: DataFrame, target_path: str) -> None:
     """Append the batch's reviews whose review_id is not yet in the target table
     (partitioned by review_day).  A repeat has the same reviewed_at as its original,
     so only the target partitions of the batch's days are read."""
+    check_batch_files(spark, batch)
     rows = batch.select(*schemas.REVIEW_COLUMNS).dropDuplicates(["review_id"]).withColumn(
         "review_day", P.day_of("reviewed_at")
     )
@@ -52,22 +61,20 @@ def merge_new_reviews(spark: SparkSession, batch: DataFrame, target_path: str) -
                 "review_id", F.col("review_day").cast("date").alias("review_day")
             )
             new = rows.join(present, ["review_id", "review_day"], "left_anti")
-        new.write.mode("append").partitionBy("review_day").parquet(target_path)
+        new.hint("rebalance", "review_day").write.mode("append").partitionBy("review_day").parquet(target_path)
     finally:
         rows.unpersist()
 
 
-def ingest_stream(stream: DataFrame, target_path: str, checkpoint: str, slack: str = S.DEFAULT_SLACK) -> StreamingQuery:
-    """Continuously add distinct reviews to the table at ``target_path``."""
+def ingest_stream(stream: DataFrame, target_path: str, checkpoint: str) -> StreamingQuery:
+    """Add the reviews that have landed to the table at ``target_path``, each once, however
+    late or out of order they land."""
     spark = stream.sparkSession
-    deduped = S.distinct_arrivals(stream, slack).drop("arrival")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge_new_reviews(spark, batch, target_path)
 
-    return deduped.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(
-        availableNow=True
-    ).start()
+    return S.start(stream, handle, checkpoint)
 
 
 def read_review_table(spark: SparkSession, target_path: str) -> DataFrame:
@@ -84,9 +91,7 @@ def upsert_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         reviewer_changes.apply_changes_in_place(spark, state_path, batch, reviewers)
 
-    return changes.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(
-        availableNow=True
-    ).start()
+    return S.start(changes, handle, checkpoint)
 
 
 _CLOCK_SCHEMA = T.StructType(
@@ -163,10 +168,11 @@ class WeeklyReportWriter:
         first_day, end_day = base.report_span(pending)
         days = [first_day + datetime.timedelta(days=i) for i in range((end_day - first_day).days)]
         paths = [p for p in (os.path.join(self.reviews_path, f"review_day={d}") for d in days) if _exists(spark, p)]
-        if not paths:
-            return
-        # only the day partitions the pending weeks and their quarters can use
-        reviews = spark.read.option("basePath", self.reviews_path).parquet(*paths).select(*schemas.REVIEW_COLUMNS)
+        # only the day partitions the pending weeks and their quarters can use; a week without
+        # any still gets its report
+        reviews = spark.createDataFrame([], schemas.REVIEWS)
+        if paths:
+            reviews = spark.read.option("basePath", self.reviews_path).parquet(*paths).select(*schemas.REVIEW_COLUMNS)
         parts = render.ReportParts(reviews, self.reviewers, dates, visible_days=self.lateness_days, quarter_to_date=True)
         reports = reliable_checkpoint(render.weekly_report(parts))
         sinks.write_reports(reports.select("as_of", "html"), self.reports_path)
@@ -181,10 +187,8 @@ class WeeklyReportWriter:
 
 
 def weekly_report_stream(
-    stream: DataFrame, reviewers: DataFrame, out_dir: str, checkpoint: str, slack: str = S.DEFAULT_SLACK
+    stream: DataFrame, reviewers: DataFrame, out_dir: str, checkpoint: str
 ) -> tuple[StreamingQuery, WeeklyReportWriter]:
     """Write each Monday's report as soon as its week closes on the review stream."""
     writer = WeeklyReportWriter(stream.sparkSession, reviewers, out_dir)
-    deduped = S.distinct_arrivals(stream, slack).drop("arrival")
-    q = deduped.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    return q, writer
+    return S.start(stream, writer, checkpoint), writer

@@ -1,28 +1,19 @@
-"""Structured Streaming over the review log.
-
-The log arrives as Parquet files in arrival (``logged_at``) order.  Every stream is
-read with the declared schema; ``arrival`` (``logged_at`` as a UTC instant) is the event
-time, so the watermark follows the arrival clock.  Repeated deliveries are identical
-copies with the same ``logged_at``, so de-duplicating on (review_id, arrival) under
-the watermark drops every repeat while keeping state only for recent arrivals; a
-copy arriving after its original has left the state is older than the watermark and
-is dropped as late, which is right because its original was already counted.
-
-Weekly figures use Monday-ending weeks: the week of a review ends on the first Monday
-m with m 00:00 later than ``reviewed_at``, and the review counts only if it was
-logged before m + 7 days 00:00.  That rule depends on the row alone, so results do
-not depend on how the stream is split into batches; later rows go to the late-review
-quarantine.  Counted rows of week m were all logged in [m - 7 days, m + 7 days), a
-14-day window sliding by 7 days on the arrival clock, aligned to Mondays.  Grouping
-by that window lets Spark's own append-mode aggregation release a week's state once
-the watermark passes m + 7 days, i.e. once the week has closed.  Windows are aligned
-on UTC epoch time, so the arrival clock is the UTC instant of the zone-free
-``logged_at`` and the result does not depend on the session time zone.
+"""The review log as a stream, and the weekly and quarterly figures kept from it.
+
+Every file that lands is merged into one review table (``batches.ingest_stream``).  The
+figures are computed from that table, so they are complete after every run however late or
+out of order files land, and a restart cannot count a review twice.
+
+Weeks end on Mondays: the week of a review ends on the first Monday m with m 00:00 later than
+``reviewed_at``, and the review counts if it was logged before m + 7 days 00:00.  Later ones go
+to the late-review quarantine.  Quarters take reviews until 7 days after they end.  Both rules
+depend on the row alone.  Figures of a week or quarter that is still open grow with each run
+and stay as they are once it has closed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,133 +23,83 @@ from revtally.functions import periods as P
 from revtally.operators import base
 
 LATENESS_DAYS = 7
-# Out-of-order arrival tolerated between files before a row counts as late for the
-# watermark.  The counting rule itself never depends on it.
-DEFAULT_SLACK = "1 hour"
-# Windows start on Mondays: the epoch (1970-01-01) is a Thursday, so shift 4 days.
-MONDAY_OFFSET = "4 days"
+# Added to the stream: the file a row came from, so that each file's schema can be checked.
+SOURCE_FILE = "source_file"
 
 
 def review_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The review log files under ``path`` as a stream, oldest files first, read with
-    the declared schema (a file whose column types differ fails the query)."""
+    """The review log files under ``path`` as a stream, oldest files first."""
     reader = spark.readStream.schema(schemas.REVIEWS).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(path).withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
 
 
-def require_filled(df: DataFrame, columns=("review_id", "addon_id", "action", "reviewed_at", "logged_at")) -> DataFrame:
-    """Fail the query on rows whose never-null columns are null, the sign of a file
-    written with another schema (missing columns read as nulls)."""
-    bad = None
-    for c in columns:
-        bad = F.col(c).isNull() if bad is None else bad | F.col(c).isNull()
-    return df.where(F.when(bad, F.raise_error(F.lit("review file does not match the declared schema"))).otherwise(F.lit(True)))
+def with_week(reviews: DataFrame, lateness_days: int = LATENESS_DAYS) -> DataFrame:
+    """Add ``week_end`` (Monday) and ``counted`` (logged before the week closes)."""
+    close = P.midnight(F.date_add(F.col("week_end"), lateness_days))
+    return reviews.withColumn("week_end", P.week_ending_monday("reviewed_at")).withColumn("counted", F.col("logged_at") < close)
 
 
-def distinct_arrivals(stream: DataFrame, slack: str = DEFAULT_SLACK) -> DataFrame:
-    """Checked rows with the ``arrival`` event time, repeats dropped."""
-    s = require_filled(stream).withColumn("arrival", P.utc_instant("logged_at"))
-    return s.withWatermark("arrival", slack).dropDuplicates(["review_id", "arrival"])
+def _weekly(reviews: DataFrame, *keys) -> DataFrame:
+    """Counted reviews summed per week, reviewer and ``keys``, before any join, so that a very
+    busy reviewer is a few rows."""
+    return with_week(reviews).where("counted").groupBy("week_end", "reviewer_id", *keys).agg(
+        F.count(F.lit(1)).alias("reviews"), F.sum("points").alias("points"),
+        F.sum("risk").alias("risk_total"), F.count("risk").alias("risk_scored"))
 
 
-def _midnight_after(d: Column, days: int) -> Column:
-    return P.midnight(F.date_add(d, days))
+def weekly_contributions(reviews: DataFrame, reviewers: DataFrame, min_reviews: int = 5) -> DataFrame:
+    """(week_end, reviewer_id, name, is_staff, total_risk, points, addons_reviewed) for
+    reviewers with at least ``min_reviews`` counted reviews."""
+    busy = _weekly(reviews).where(F.col("reviewer_id").isNotNull() & (F.col("reviews") >= min_reviews))
+    return busy.join(reviewers.select("reviewer_id", "name", "is_staff"), "reviewer_id", "left").select(
+        "week_end", "reviewer_id", "name", "is_staff", F.col("risk_total").cast("double").alias("total_risk"),
+        "points", F.col("reviews").alias("addons_reviewed"))
 
 
-def with_week(df: DataFrame, lateness_days: int = LATENESS_DAYS) -> DataFrame:
-    """Add ``week_end`` (Monday) and ``counted`` (logged before the week closes)."""
-    week_end = P.week_ending_monday("reviewed_at")
-    return df.withColumn("week_end", week_end).withColumn(
-        "counted", F.col("logged_at") < _midnight_after(F.col("week_end"), lateness_days)
-    )
-
-
-def counted_in_week_window(df: DataFrame, lateness_days: int = LATENESS_DAYS) -> DataFrame:
-    """Counted rows with ``w``, the arrival window [week_end - 7 days, week_end +
-    lateness) that holds them; the window's end is when the week closes."""
-    size = f"{7 + lateness_days} days"
-    c = with_week(df, lateness_days).where("counted")
-    c = c.select(F.window("arrival", size, "7 days", MONDAY_OFFSET).alias("w"), "*")
-    return c.where(F.col("w.start") == P.utc_instant(P.midnight(F.date_sub("week_end", 7))))
-
-
-def weekly_contributions_stream(
-    stream: DataFrame, reviewers: DataFrame, min_reviews: int = 5, slack: str = DEFAULT_SLACK
-) -> DataFrame:
-    """(week_end, reviewer_id, name, is_staff, total_risk, points, addons_reviewed)
-    for reviewers with at least ``min_reviews`` counted reviews, emitted once per week
-    when it closes."""
-    c = counted_in_week_window(distinct_arrivals(stream, slack))
-    agg = c.groupBy("w", "week_end", "reviewer_id").agg(
-        F.count(F.lit(1)).alias("reviews"), F.sum("points").alias("points"), F.sum("risk").alias("risk_total")
-    )
-    agg = agg.where(F.col("reviewer_id").isNotNull() & (F.col("reviews") >= min_reviews))
-    names = base.broadcast_if_small(reviewers.select("reviewer_id", "name", "is_staff"))
-    return agg.join(names, "reviewer_id", "left").select(
-        "week_end",
-        "reviewer_id",
-        "name",
-        "is_staff",
-        F.col("risk_total").cast("double").alias("total_risk"),
-        "points",
-        F.col("reviews").alias("addons_reviewed"),
-    )
-
-
-def _grouped(stream: DataFrame, reviewers: DataFrame, slack: str) -> DataFrame:
-    c = counted_in_week_window(distinct_arrivals(stream, slack))
-    flags = base.broadcast_if_small(base.reviewer_flags(reviewers))
-    return c.join(flags, "reviewer_id", "left").withColumn("reviewer_group", labels.reviewer_group("is_staff"))
-
-
-def risk_profile_stream(stream: DataFrame, reviewers: DataFrame, slack: str = DEFAULT_SLACK) -> DataFrame:
-    """(week_end, risk_category, all_reviewers, volunteers) per closed week, for the
-    categories with counted reviews."""
-    g = _grouped(stream, reviewers, slack).withColumn("risk_category", labels.risk_category("risk"))
-    agg = g.groupBy("w", "week_end", "risk_category").agg(
-        F.count(F.lit(1)).alias("all_reviewers"),
-        F.count_if(F.col("reviewer_group") == labels.VOLUNTEERS).alias("volunteers"),
-    )
-    return agg.select("week_end", "risk_category", "all_reviewers", "volunteers")
-
-
-def volunteer_ratio_stream(stream: DataFrame, reviewers: DataFrame, slack: str = DEFAULT_SLACK) -> DataFrame:
-    """(week_end, reviewer_group, total_risk, avg_risk, addons_reviewed) per closed week."""
-    g = _grouped(stream, reviewers, slack)
-    agg = g.groupBy("w", "week_end", "reviewer_group").agg(
-        F.count(F.lit(1)).alias("reviews"), F.sum("risk").alias("risk_total"), F.count("risk").alias("risk_scored")
-    )
-    return agg.select(
-        "week_end",
-        "reviewer_group",
-        F.col("risk_total").cast("double").alias("total_risk"),
-        base.mean_of(F.col("risk_total"), F.col("risk_scored")).alias("avg_risk"),
-        F.col("reviews").alias("addons_reviewed"),
-    )
-
-
-def late_review_quarantine(stream: DataFrame, slack: str = DEFAULT_SLACK, lateness_days: int = LATENESS_DAYS) -> DataFrame:
-    """Distinct reviews logged after their week closed: (review_id, week_end,
-    reviewed_at, logged_at, days_late), days_late counted in whole days from the close."""
-    late = with_week(distinct_arrivals(stream, slack), lateness_days).where(~F.col("counted"))
-    close = _midnight_after(F.col("week_end"), lateness_days)
+def _grouped(weekly: DataFrame, reviewers: DataFrame) -> DataFrame:
+    return weekly.join(base.reviewer_flags(reviewers), "reviewer_id", "left").withColumn(
+        "reviewer_group", labels.reviewer_group("is_staff"))
+
+
+def risk_profile(reviews: DataFrame, reviewers: DataFrame) -> DataFrame:
+    """(week_end, risk_category, all_reviewers, volunteers) for the categories with counted reviews."""
+    weekly = _weekly(reviews, labels.risk_category("risk").alias("risk_category"))
+    volunteers = F.when(F.col("reviewer_group") == labels.VOLUNTEERS, F.col("reviews")).otherwise(0)
+    return _grouped(weekly, reviewers).groupBy("week_end", "risk_category").agg(
+        F.sum("reviews").alias("all_reviewers"), F.sum(volunteers).alias("volunteers"))
+
+
+def volunteer_ratio(reviews: DataFrame, reviewers: DataFrame) -> DataFrame:
+    """(week_end, reviewer_group, total_risk, avg_risk, addons_reviewed)."""
+    total = _grouped(_weekly(reviews), reviewers).groupBy("week_end", "reviewer_group").agg(
+        F.sum("reviews").alias("reviews"), F.sum("risk_total").alias("risk_total"), F.sum("risk_scored").alias("risk_scored"))
+    return total.select(
+        "week_end", "reviewer_group", F.col("risk_total").cast("double").alias("total_risk"),
+        base.mean_of(F.col("risk_total"), F.col("risk_scored")).alias("avg_risk"), F.col("reviews").alias("addons_reviewed"))
+
+
+def late_reviews(reviews: DataFrame, lateness_days: int = LATENESS_DAYS) -> DataFrame:
+    """Reviews logged after their week closed: (review_id, week_end, reviewed_at, logged_at,
+    days_late), with days_late in whole days from the close."""
+    close = P.midnight(F.date_add(F.col("week_end"), lateness_days))
     # whole days between two zone-free timestamps, so no time-zone shift enters
-    return late.select(
-        "review_id",
-        "week_end",
-        "reviewed_at",
-        "logged_at",
-        F.timestamp_diff("DAY", close, F.col("logged_at")).cast("int").alias("days_late"),
-    )
-
-
-def run_to_files(df: DataFrame, path: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
-    """Append a stream to Parquet files with exactly-once output: the file sink keeps a
-    log of committed files, and the checkpoint records source progress and state."""
-    writer = df.writeStream.outputMode("append").format("parquet").option("path", path).option(
-        "checkpointLocation", checkpoint
-    )
-    writer = writer.trigger(availableNow=True) if trigger_once else writer
-    return writer.start()
+    return with_week(reviews, lateness_days).where(~F.col("counted")).select(
+        "review_id", "week_end", "reviewed_at", "logged_at",
+        F.timestamp_diff("DAY", close, F.col("logged_at")).cast("int").alias("days_late"))
+
+
+def quarter_points(reviews: DataFrame, lateness_days: int = LATENESS_DAYS) -> DataFrame:
+    """(quarter_start, reviewer_id, points, reviews) of every quarter with counted reviews,
+    open ones included."""
+    day = P.day_of("reviewed_at")
+    close = P.midnight(F.date_add(P.next_quarter_start(day), lateness_days))
+    counted = reviews.where(F.col("reviewer_id").isNotNull() & (F.col("logged_at") < close))
+    return counted.groupBy(P.quarter_start(day).alias("quarter_start"), "reviewer_id").agg(
+        F.sum("points").alias("points"), F.count(F.lit(1)).alias("reviews"))
+
+
+def start(stream: DataFrame, handle, checkpoint: str) -> StreamingQuery:
+    """Pass all files that have landed to ``handle(batch, batch_id)`` and stop."""
+    return stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
