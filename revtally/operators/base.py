@@ -26,28 +26,14 @@ BROADCAST_MAX_ROWS = 2_000_000
 HOT_KEY_SHARE = 0.001
 
 
-# Column metadata key set on ``review_id`` by readers of tables that already hold one
-# row per review (the clean review table), so deduplicating again can be skipped.
-DISTINCT_MARK = "revtally.distinct_review_id"
-
-
-def mark_distinct(reviews: DataFrame) -> DataFrame:
-    """Declare that ``reviews`` holds one row per review_id (kept through projections
-    and filters of this DataFrame; re-read after combining it with other data)."""
-    return reviews.withColumn("review_id", F.col("review_id").alias("review_id", metadata={DISTINCT_MARK: True}))
-
-
-def is_marked_distinct(reviews: DataFrame) -> bool:
-    return bool(reviews.schema["review_id"].metadata.get(DISTINCT_MARK))
-
-
-def distinct_reviews(reviews: DataFrame, *columns: str) -> DataFrame:
+def distinct_reviews(reviews: DataFrame, *columns: str, distinct: bool = False) -> DataFrame:
     """One row per ``review_id``.  Repeated deliveries are identical copies, so any
     copy stands for the review.  Only the named columns travel through the shuffle;
-    a table marked distinct (``mark_distinct``) is not shuffled at all."""
+    with ``distinct`` the caller says that ``reviews`` holds one row per review already, as
+    the clean review table does, and nothing is shuffled."""
     cols = list(dict.fromkeys(("review_id",) + columns)) if columns else reviews.columns
     projected = reviews.select(*cols)
-    if is_marked_distinct(reviews):
+    if distinct:
         return projected
     return projected.dropDuplicates(["review_id"])
 
@@ -80,7 +66,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def daily_rollup(reviews: DataFrame, bands=labels.RISK_BANDS, by_logged_day: bool = False) -> DataFrame:
+def daily_rollup(reviews: DataFrame, bands=labels.RISK_BANDS, by_logged_day: bool = False, distinct: bool = False) -> DataFrame:
     """Sums and counts per (review_day, reviewer_id, risk_category) over distinct
     reviews: ``reviews``, ``points`` (null when all null), ``risk_total`` (exact
     DECIMAL(22,2), null when no score), ``risk_scored``.  Summing any column over the
@@ -89,7 +75,7 @@ def daily_rollup(reviews: DataFrame, bands=labels.RISK_BANDS, by_logged_day: boo
     With ``by_logged_day`` the rows are also split by the day each review reached the
     log, so a period can be summed as a report run on a given day saw it."""
     cols = ["reviewer_id", "reviewed_at", "risk", "points"] + (["logged_at"] if by_logged_day else [])
-    r = distinct_reviews(reviews, *cols)
+    r = distinct_reviews(reviews, *cols, distinct=distinct)
     keys = [
         P.day_of("reviewed_at").alias("review_day"),
         F.col("reviewer_id"),

@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 from revtally.functions import labels
 from revtally.functions import periods as P
 from revtally.operators import base, sections
-from revtally.session import reliable_checkpoint
 
 UPSERT = "upsert"
 DELETE = "delete"
@@ -114,23 +113,33 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
+def _versions(spark: SparkSession, state_path: str) -> list[int]:
+    """The complete versions of the table at ``state_path``, oldest first."""
+    if not _path_exists(spark, state_path):
+        return []
+    path = spark._jvm.org.apache.hadoop.fs.Path(state_path)
+    folders = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
+    names = [f.getPath().getName() for f in folders]
+    return sorted(int(n[1:]) for n in names if n[:1] == "v" and _path_exists(spark, f"{state_path}/{n}/_SUCCESS"))
+
+
 def apply_changes_in_place(spark: SparkSession, state_path: str, updates: DataFrame, reviewers: DataFrame | None = None) -> None:
     """Merge ``updates`` into the merge-state table at ``state_path``, creating it from
-    ``reviewers`` the first time.  The merged state is checkpointed (written to the
-    shared checkpoint folder) before the table is overwritten, so the overwrite never
-    reads the files it replaces."""
-    if _path_exists(spark, state_path):
-        state = spark.read.schema(STATE_SCHEMA).parquet(state_path)
+    ``reviewers`` the first time.  Each merge writes a new version beside the last one and
+    readers take the newest complete version, so a stop at any point loses nothing."""
+    versions = _versions(spark, state_path)
+    if versions:
+        state = spark.read.schema(STATE_SCHEMA).parquet(f"{state_path}/v{versions[-1]}")
     elif reviewers is not None:
         state = initial_state(reviewers)
     else:
         state = spark.createDataFrame([], STATE_SCHEMA)
-    merged = reliable_checkpoint(merge_changes(state, updates))
-    merged.write.mode("overwrite").parquet(state_path)
+    following = versions[-1] + 1 if versions else 1
+    merge_changes(state, updates).write.mode("overwrite").parquet(f"{state_path}/v{following}")
 
 
 def read_reviewer_table(spark: SparkSession, state_path: str) -> DataFrame:
-    return state_to_reviewers(spark.read.schema(STATE_SCHEMA).parquet(state_path))
+    return state_to_reviewers(spark.read.schema(STATE_SCHEMA).parquet(f"{state_path}/v{_versions(spark, state_path)[-1]}"))
 
 
 def reviewer_history(reviewers: DataFrame, updates: DataFrame) -> DataFrame:

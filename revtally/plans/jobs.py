@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revtally import schemas
 from revtally.operators import activity, approx, audits, base, models, periods, reviewer_changes, rollup_table, sections
@@ -23,6 +24,17 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return load_table(spark, tables_dir, name)
 
 
+def _reported(spark: SparkSession, tables_dir: str, earlier_days: int = 0, strict: bool = False) -> DataFrame:
+    """The reviews that the weeks and quarters of report_dates can use, and those of up to
+    ``earlier_days`` before, so that the scan skips the rest of the log."""
+    reviews = load_table(spark, tables_dir, "reviews", strict)
+    first, last = _t(spark, tables_dir, "report_dates").agg(F.min("as_of"), F.max("as_of")).first()
+    if first is None:
+        return reviews
+    first_day, end_day = base.report_span([first, last])
+    return base.within_days(reviews, first_day - datetime.timedelta(days=earlier_days), end_day)
+
+
 def _rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return base.daily_rollup(_t(spark, tables_dir, "reviews"))
 
@@ -40,7 +52,7 @@ def period_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def period_filter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return periods.period_filter(_t(spark, tables_dir, "reviews"), _t(spark, tables_dir, "report_dates"))
+    return periods.period_filter(_reported(spark, tables_dir), _t(spark, tables_dir, "report_dates"))
 
 
 def report_calendar_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,7 +74,7 @@ def review_daily_rollup_job(spark: SparkSession, tables_dir: str, table_path: st
 def _section(fn):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
         return fn(
-            _rollup(spark, tables_dir), _t(spark, tables_dir, "reviewers"), _t(spark, tables_dir, "report_dates")
+            base.daily_rollup(_reported(spark, tables_dir)), _t(spark, tables_dir, "reviewers"), _t(spark, tables_dir, "report_dates")
         )
 
     job.__name__ = f"{fn.__name__}_job"
@@ -81,11 +93,11 @@ volunteer_share_job = _section(sections.volunteer_share)
 # Rendering and report files.
 
 
-def _parts(spark: SparkSession, tables_dir: str, report_dates: DataFrame | None = None) -> render.ReportParts:
+def _parts(spark: SparkSession, tables_dir: str) -> render.ReportParts:
     return render.ReportParts(
-        load_table(spark, tables_dir, "reviews", strict=True),
+        _reported(spark, tables_dir, strict=True),
         load_table(spark, tables_dir, "reviewers", strict=True),
-        report_dates if report_dates is not None else _t(spark, tables_dir, "report_dates"),
+        _t(spark, tables_dir, "report_dates"),
     )
 
 
@@ -179,11 +191,11 @@ def review_enriched_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reviewer_weekly_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.reviewer_weekly_summary(_rollup(spark, tables_dir), _t(spark, tables_dir, "report_dates"))
+    return activity.reviewer_weekly_summary(base.daily_rollup(_reported(spark, tables_dir, 7)), _t(spark, tables_dir, "report_dates"))
 
 
 def distinct_addons_reviewed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.distinct_addons_reviewed(_t(spark, tables_dir, "reviews"), _t(spark, tables_dir, "report_dates"))
+    return activity.distinct_addons_reviewed(_reported(spark, tables_dir), _t(spark, tables_dir, "report_dates"))
 
 
 def active_week_streaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -191,19 +203,19 @@ def active_week_streaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_restatement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.report_restatement(_t(spark, tables_dir, "reviews"), _t(spark, tables_dir, "report_dates"))
+    return activity.report_restatement(_reported(spark, tables_dir), _t(spark, tables_dir, "report_dates"))
 
 
 def approx_distinct_addons_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.approx_distinct_addons(_t(spark, tables_dir, "reviews"), _t(spark, tables_dir, "report_dates"))
+    return approx.approx_distinct_addons(_reported(spark, tables_dir), _t(spark, tables_dir, "report_dates"))
 
 
 def approx_active_reviewers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.approx_active_reviewers(_t(spark, tables_dir, "reviews"), _t(spark, tables_dir, "report_dates"))
+    return approx.approx_active_reviewers(_reported(spark, tables_dir), _t(spark, tables_dir, "report_dates"))
 
 
 def approx_risk_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.approx_risk_quantiles(_t(spark, tables_dir, "reviews"), _t(spark, tables_dir, "report_dates"))
+    return approx.approx_risk_quantiles(_reported(spark, tables_dir), _t(spark, tables_dir, "report_dates"))
 
 
 # Reviewer changes.
@@ -230,7 +242,7 @@ def reviewer_upsert_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 def point_in_time_volunteer_ratio_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reviewer_changes.point_in_time_volunteer_ratio(
-        _t(spark, tables_dir, "reviews"),
+        _reported(spark, tables_dir),
         _t(spark, tables_dir, "reviewers"),
         _t(spark, tables_dir, "reviewer_updates"),
         _t(spark, tables_dir, "report_dates"),
@@ -277,7 +289,7 @@ def review_volume_forecast_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def reviewer_activity_anomaly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models.reviewer_activity_anomaly(_rollup(spark, tables_dir), _t(spark, tables_dir, "report_dates"))
+    return models.reviewer_activity_anomaly(base.daily_rollup(_reported(spark, tables_dir, 7 * models.HISTORY_WEEKS)), _t(spark, tables_dir, "report_dates"))
 
 
 def reviewer_quarter_leaderboard_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -49,3 +49,13 @@ def test_known_dates_bound_the_scan(spark, tables_root):
     plan = _plan(base.daily_rollup(base.within_days(reviews, *span)))
     assert "GreaterThanOrEqual(reviewed_at,2024-03-27T00:00)" in plan
     assert "LessThan(reviewed_at,2024-07-01T00:00)" in plan
+
+
+def test_one_report_date_bounds_the_scan(spark, tables_root, scratch_dir):
+    source = os.path.join(tables_root, "sf0.001")
+    for name in ("reviews", "reviewers"):
+        os.symlink(os.path.join(source, f"{name}.parquet"), os.path.join(scratch_dir, f"{name}.parquet"))
+    spark.sql("select date'2024-05-06' as as_of").write.parquet(os.path.join(scratch_dir, "report_dates.parquet"))
+    for job in (jobs.weekly_contributions_job, jobs.period_filter_job, jobs.html_table_job, jobs.report_restatement_job):
+        plan = spark._jvm.PythonSQLUtils.explainString(job(spark, scratch_dir)._jdf.queryExecution(), "formatted")
+        assert "GreaterThanOrEqual(reviewed_at,2024-04-01" in plan and "LessThan(reviewed_at,2024-07-01" in plan
