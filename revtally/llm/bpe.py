@@ -2,10 +2,11 @@
 
 A text is cut into chunks where a rolling hash of the bytes before a white space says so, so
 documents that share a passage share its chunks, and a chunk met before in a task is not
-encoded again.  A chunk ends at white space, but that alone does not make a join exact.  So
-the words on both sides of each join are encoded together; where that does not agree with the
-end of one chunk and the start of the next, the two are merged and encoded as one, join after
-join, until it does.
+encoded again.  A new chunk is put together from its words, each with the white space before
+it, and only words not met before go to the tokenizer.  A chunk ends at white space, but that
+alone does not make a join exact.  So the words on both sides of each join are encoded
+together; where that does not agree with the end of one chunk and the start of the next, the
+two are merged and encoded as one, join after join, until it does.
 
 Tokenizers must separate text at ASCII white space that follows other characters, as those
 with a word pattern do.  Null texts have no tokens and decode to an empty text.
@@ -16,6 +17,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +28,12 @@ from tokenizers import Tokenizer
 
 from revtally.llm.tables import packed_rows, read_table, unpacked_rows
 
-# The last word of a chunk and the first of the next, with the white space before them.
-LAST_WORD, FIRST_WORD = re.compile(r"\s*\S*\Z"), re.compile(r"\s*\S*")
+# Words with the ASCII white space before them; white space at the end stands alone.
+WORDS = re.compile(rb"\s*\S+|\s+")
 # One in so many word ends is a chunk end.
 WORDS_PER_CHUNK = 128
 # Entries of a task's tables; a full one is emptied and fills again with what is in use.
-REMEMBERED = 20_000
+CHUNKS_KEPT, WORDS_KEPT = 20_000, 500_000
 # Bytes of text in one batch of results, unless a single document is longer.
 BATCH_BYTES = 4_000_000
 
@@ -39,9 +41,8 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
-def content_chunks(text: str) -> list[str]:
-    """``text`` in pieces that depend on nearby characters only."""
-    data = text.encode()
+def content_chunks(data: bytes) -> list[bytes]:
+    """The UTF-8 text in pieces that depend on nearby characters only."""
     b = np.frombuffer(data, np.uint8)
     ends = np.flatnonzero(_SPACE[b[1:]] & ~_SPACE[b[:-1]]) + 1
     ends = ends[ends >= 8]
@@ -49,58 +50,73 @@ def content_chunks(text: str) -> list[str]:
     for back in range(8, 0, -1):
         rolling = rolling * np.uint32(0x01000193) + b[ends - back]
     ends = ends[(rolling ^ rolling >> np.uint32(15)) % np.uint32(WORDS_PER_CHUNK) == 0].tolist()
-    return [data[at:to].decode() for at, to in zip([0, *ends], [*ends, len(data)])]
+    return [data[at:to] for at, to in zip([0, *ends], [*ends, len(data)])]
 
 
 class ChunkEncoder:
-    """Encodes and decodes texts as ``tokenizer`` does, using encoded chunks again."""
+    """Encodes and decodes texts as ``tokenizer`` does, using encoded chunks and words again."""
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
-        self.known: dict[str, tuple[bytes, str]] = {}
-        self.joins: dict[str, bytes] = {}
-        one, ids = self._encoded(["a"])[0]
+        self.chunks: dict[bytes, tuple[bytes, str]] = {}  # token ids, 32 bits each, and decoded text
+        self.words: dict[bytes, bytes] = {}  # token ids
+        one = self._ids([b"a"])
+        once, twice = self._decoded(one)[0], self._decoded([one[0] * 2])[0]
         # What the decoder puts between two words: a space or nothing.
-        self.glue = tokenizer.decode(ids * 2, skip_special_tokens=False)[len(one[1]): -len(one[1])] if one[1] else ""
-
-    def _encoded(self, texts: list[str]) -> list[tuple[tuple[bytes, str], list[int]]]:
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        decoded = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
-        return [((np.array(i, np.uint32).tobytes(), d), i) for i, d in zip(ids, decoded)]
-
-    def _learn(self, chunks: set[str], joins: set[str]) -> None:
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        if len(self.joins) > REMEMBERED:
-            self.joins.clear()
-        new = list(chunks.difference(self.known))
-        self.known.update(zip(new, (both for both, _ in self._encoded(new))))
-        new = list(joins.difference(self.joins))
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.joins.update(zip(new, (np.array(e.ids, np.uint32).tobytes() for e in encoded)))
+        self.glue = twice[len(once): -len(once)] if once else ""
+
+    def _ids(self, texts: list[bytes]) -> list[bytes]:
+        encoded = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
+        ids = [e.ids for e in encoded]
+        ends = np.cumsum([len(i) * 4 for i in ids]).tolist()
+        packed = np.fromiter(chain.from_iterable(ids), np.uint32).tobytes()
+        return [packed[at:to] for at, to in zip([0, *ends], ends)]
+
+    def _decoded(self, ids: list[bytes]) -> list[str]:
+        return self.tokenizer.decode_batch([np.frombuffer(i, np.uint32).tolist() for i in ids], skip_special_tokens=False)
+
+    def _learn(self, chunks: list[bytes], joins: set[bytes]) -> None:
+        """Encodes new chunks, and the two words at each join, from words that are known or new."""
+        if len(self.words) > WORDS_KEPT:
+            self.words.clear()
+        words = [WORDS.findall(c) for c in chunks]
+        new = list(joins.union(*words).difference(self.words))
+        self.words.update(zip(new, self._ids(new)))
+        ids = [b"".join(map(self.words.__getitem__, some)) for some in words]
+        self.chunks.update(zip(chunks, zip(ids, self._decoded(ids))))
 
     def run(self, texts: list[str]) -> list[tuple[bytes, str]]:
         """Token ids (32 bits each) and decoded text of each text."""
-        cut = [content_chunks(t) for t in texts]
-        joins = [[LAST_WORD.search(a, max(0, a.rfind(" ", 0, -1)))[0] + FIRST_WORD.match(b)[0]
-                  for a, b in zip(chunks, chunks[1:])] for chunks in cut]
-        self._learn({c for chunks in cut for c in chunks}, {j for some in joins for j in some})
+        if len(self.chunks) > CHUNKS_KEPT:
+            self.chunks.clear()
+        cut = [content_chunks(t.encode()) for t in texts]
+        joins = [[_last_word(a) + WORDS.match(b)[0] for a, b in zip(chunks, chunks[1:])] for chunks in cut]
+        new = {c for chunks in cut for c in chunks}.difference(self.chunks)
+        self._learn(list(new), {j for some in joins for j in some})
         return [self._joined(chunks, some) for chunks, some in zip(cut, joins)]
 
-    def _joined(self, chunks: list[str], joins: list[str]) -> tuple[bytes, str]:
-        parts, last, encoded = [], chunks[0], self.known[chunks[0]]
+    def _joined(self, chunks: list[bytes], joins: list[bytes]) -> tuple[bytes, str]:
+        parts, last, encoded = [], chunks[0], self.chunks[chunks[0]]
         for chunk, join in zip(chunks[1:], joins):
-            following, around = self.known[chunk], self.joins[join]
+            following, around = self.chunks[chunk], self.words[join]
             if any(encoded[0].endswith(around[:i]) and following[0].startswith(around[i:]) for i in range(0, len(around) + 1, 4)):
                 parts.append(encoded)
                 last, encoded = chunk, following
             else:
                 last += chunk
-                encoded = self._encoded([last])[0][0]
+                ids = self._ids([last])
+                encoded = ids[0], self._decoded(ids)[0]
         ids, decoded = zip(*parts, encoded)
         return b"".join(ids), self.glue.join(filter(None, decoded))
 
 
+def _last_word(chunk: bytes) -> bytes:
+    """The last word of a chunk that ends in one, with the white space before it."""
+    word = chunk.rsplit(None, 1)[-1]
+    before = chunk[: -len(word)]
+    return chunk[len(before.rstrip()):]
+
+
 def text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Slices of the batches that hold about ``BATCH_BYTES`` of text each."""
     for batch in batches:
