@@ -16,7 +16,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revtally.functions import labels
@@ -156,17 +156,22 @@ def _group_days(reviews: DataFrame, reviewers: DataFrame) -> DataFrame:
     return g.groupBy("review_day", "logged_day", "reviewer_group").agg(F.sum("reviews").alias("reviews"))
 
 
-def review_volume_forecast(reviews: DataFrame, reviewers: DataFrame, report_dates: DataFrame) -> DataFrame:
+def review_volume_forecast(
+    reviews: DataFrame, reviewers: DataFrame, report_dates: DataFrame, first_review: Column | None = None
+) -> DataFrame:
     """Per Monday report date at least five weeks after the first review and per
     group: ``actual`` reviews in the week and ``forecast``, the median of the group's
     weekly counts two to six weeks back, counting only reviews logged before the
-    week began (so the forecast could have been made then)."""
+    week began (so the forecast could have been made then).
+
+    ``first_review`` is the time of the log's first review, for callers that pass only
+    the part of the log that the report dates use."""
     daily = _group_days(reviews, reviewers)
-    # the first review day is a one-value subquery, so no join is needed to compare with it
-    first_day = daily.select(F.min("review_day")).scalar()
-    dates = report_dates.select("as_of").where(
-        (F.dayofweek("as_of") == 2) & (F.col("as_of") >= F.date_add(first_day, MIN_HISTORY_DAYS))
-    )
+    if first_review is None:
+        # a one-value subquery, so no join is needed to compare with it
+        first_review = reviews.select(F.min("reviewed_at")).scalar()
+    enough_history = P.midnight("as_of") >= first_review + F.make_dt_interval(F.lit(MIN_HISTORY_DAYS))
+    dates = report_dates.select("as_of").where((F.dayofweek("as_of") == 2) & enough_history)
     groups = F.array(*[F.lit(g) for g in labels.REVIEWER_GROUPS])
     grid = dates.select("as_of", F.explode(groups).alias("reviewer_group"))
     week = base.broadcast_if_small(base.week_days(dates))
@@ -198,11 +203,14 @@ MIN_ACTIVE_WEEKS = 3
 
 
 def reviewer_activity_anomaly(rollup: DataFrame, report_dates: DataFrame) -> DataFrame:
-    """Per report date and reviewer active in its week: the week's reviews, points and
+    """Per report date and reviewer active in its week or its history: the week's reviews, points and
     share of High or Highest risk among scored reviews, the same figures over the
     reviewer's previous ``HISTORY_WEEKS`` weeks, z-scores against that history and
     ``anomalous`` when any |z| reaches ``Z_LIMIT`` after at least
-    ``MIN_ACTIVE_WEEKS`` active weeks of history."""
+    ``MIN_ACTIVE_WEEKS`` active weeks of history.
+
+    A reviewer who stopped has a week of zero reviews.  A week in which nobody reviewed
+    has no rows, since its reviews may not be loaded yet."""
     dates = report_dates.select("as_of")
     lags = dates.select("as_of", F.explode(F.sequence(F.lit(0), F.lit(HISTORY_WEEKS))).alias("lag"))
     lag_days = lags.select(
@@ -237,8 +245,9 @@ def reviewer_activity_anomaly(rollup: DataFrame, report_dates: DataFrame) -> Dat
             F.sum("scored").alias("h_scored"),
         )
     )
-    j = current.join(history, ["as_of", "reviewer_id"], "left").fillna(
-        {"active_weeks": 0, "mean_reviews": 0.0, "sq_reviews": 0.0, "mean_points": 0.0, "sq_points": 0.0, "h_high": 0, "h_scored": 0}
+    filled = current.select("as_of").distinct()
+    j = current.join(history.join(filled, "as_of", "left_semi"), ["as_of", "reviewer_id"], "full").fillna(
+        {"reviews": 0, "points": 0, "high": 0, "scored": 0, "active_weeks": 0, "mean_reviews": 0.0, "sq_reviews": 0.0, "mean_points": 0.0, "sq_points": 0.0, "h_high": 0, "h_scored": 0}
     )
 
     def z(x: str, mean: str, sq: str):

@@ -283,8 +283,12 @@ def risk_category_model_job(spark: SparkSession, tables_dir: str, model_dir: str
 
 
 def review_volume_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    first_review = _t(spark, tables_dir, "reviews").select(F.min("reviewed_at")).scalar()
     return models.review_volume_forecast(
-        _t(spark, tables_dir, "reviews"), _t(spark, tables_dir, "reviewers"), _t(spark, tables_dir, "report_dates")
+        _reported(spark, tables_dir, 7 * max(models.FORECAST_LAGS)),
+        _t(spark, tables_dir, "reviewers"),
+        _t(spark, tables_dir, "report_dates"),
+        first_review,
     )
 
 

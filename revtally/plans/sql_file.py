@@ -20,19 +20,25 @@ def read_statement(spark: SparkSession, path: str) -> str:
 
 
 def run_sql_file(spark: SparkSession, path: str, args: dict, views: dict[str, DataFrame]) -> DataFrame:
-    """Register ``views`` under their names and run the file's statement with named
+    """``run_statement`` for a statement stored in a file."""
+    return run_statement(spark, read_statement(spark, path), args, views)
+
+
+def run_statement(spark: SparkSession, statement: str, args: dict, views: dict[str, DataFrame]) -> DataFrame:
+    """Register ``views`` under their names and run the statement with named
     parameters ``args`` (``:name`` in the text).  The result is the statement's own:
     nothing is added, dropped or renamed.  A parameter missing from ``args`` fails."""
     for name, df in views.items():
         df.createOrReplaceTempView(name)
-    return spark.sql(read_statement(spark, path), args=args)
+    return spark.sql(statement, args=args)
 
 
 def packaged_statement(name: str) -> str:
-    return str(resources.files("revtally.plans").joinpath(name))
+    """The text of a statement shipped with the library, read where the library is installed."""
+    return resources.files("revtally.plans").joinpath(name).read_text(encoding="utf-8")
 
 
 def quarter_reviewer_totals_job(spark: SparkSession, tables_dir: str, as_of) -> DataFrame:
     """The packaged quarter statement over the reviews and reviewers of ``tables_dir``."""
     views = {n: load_table(spark, tables_dir, n) for n in ("reviews", "reviewers")}
-    return run_sql_file(spark, packaged_statement(QUARTER_REVIEWER_TOTALS), {"as_of": as_of}, views)
+    return run_statement(spark, packaged_statement(QUARTER_REVIEWER_TOTALS), {"as_of": as_of}, views)

@@ -41,6 +41,7 @@ def read_tsv(spark: SparkSession, path: str, schema: T.StructType, multi_line: b
         .option("mode", "FAILFAST")
         .option("enforceSchema", "false")
         .option("multiLine", "true" if multi_line else "false")
+        .option("columnPruning", "false")  # a pruned read does not notice lines of the wrong width
         .csv(path)
     )
 

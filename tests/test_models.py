@@ -1,5 +1,6 @@
 """Models judged on held-out data and against simple baselines."""
 
+import datetime
 import os
 
 import numpy as np
@@ -55,7 +56,27 @@ def test_anomalies_flag_only_reviewers_with_history(spark, tables_root):
     rows = jobs.reviewer_activity_anomaly_job(spark, os.path.join(tables_root, "sf0.01")).collect()
     assert rows and any(r.anomalous for r in rows)
     for r in rows:
-        assert r.reviews > 0
+        assert r.reviews > 0 or r.active_weeks > 0
         if r.anomalous:
             assert r.active_weeks >= models.MIN_ACTIVE_WEEKS
             assert max(abs(r.reviews_z), abs(r.points_z), abs(r.risk_z or 0.0)) >= models.Z_LIMIT
+
+
+def test_reviewer_who_stops_is_flagged(spark):
+    """Made-up weeks: reviewer 1 stops, reviewer 2 goes on, and nobody has reviewed in the last week yet."""
+    as_of = datetime.date(2024, 3, 4)
+    rows = [(as_of - datetime.timedelta(days=7 * w + 1), i, "Low", 10, 10) for w in range(9) for i in (1, 2) if w or i == 2]
+    rollup = spark.createDataFrame(rows, "review_day date, reviewer_id long, risk_category string, reviews long, points long")
+    dates = spark.createDataFrame([(as_of,), (as_of + datetime.timedelta(days=7),)], "as_of date")
+    got = {(r.as_of, r.reviewer_id): (r.reviews, r.anomalous) for r in models.reviewer_activity_anomaly(rollup, dates).collect()}
+    assert got == {(as_of, 1): (0, True), (as_of, 2): (10, False)}
+
+
+def test_forecast_starts_five_weeks_after_the_first_review(spark):
+    """Made-up log that begins on a Monday at 04:41: the Monday five weeks later is too early."""
+    first = datetime.datetime(2023, 12, 18, 4, 41)
+    reviews = spark.createDataFrame([(1, 1, first, first)], "review_id long, reviewer_id long, reviewed_at timestamp_ntz, logged_at timestamp_ntz")
+    reviewers = spark.createDataFrame([(1, True)], "reviewer_id long, is_staff boolean")
+    dates = spark.createDataFrame([(datetime.date(2024, 1, 22),), (datetime.date(2024, 1, 29),)], "as_of date")
+    got = models.review_volume_forecast(reviews, reviewers, dates).collect()
+    assert {r.as_of for r in got} == {datetime.date(2024, 1, 29)} and len(got) == 3

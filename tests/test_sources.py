@@ -41,6 +41,16 @@ def test_tsv_wrong_width_fails(spark, scratch_dir):
     assert got == [('a "b" c', "y", "z"), (None, "y", None), ("x", "NULL", "z")]
 
 
+def test_tsv_wrong_width_fails_when_few_columns_are_read(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "narrow.tsv")
+    with open(path, "w") as fh:
+        fh.write("a\tb\tc\nx\ty\tz\nx\ty\n")
+    schema = spark.createDataFrame([], "a string, b string, c string").schema
+    for multi_line in (True, False):
+        with pytest.raises(Exception):
+            tsv.read_tsv(spark, path, schema, multi_line).select("a").collect()
+
+
 def test_parquet_of_another_schema_fails(spark, scratch_dir):
     path = os.path.join(scratch_dir, "other.parquet")
     spark.createDataFrame([(1, "x")], "review_id string, reviewer_id string").write.parquet(path)
@@ -133,7 +143,17 @@ def test_sql_file_needs_every_parameter(spark, tables_root):
 
     views = {n: load_table(spark, os.path.join(tables_root, "sf0.001"), n) for n in ("reviews", "reviewers")}
     with pytest.raises(Exception, match="UNBOUND_SQL_PARAMETER"):
-        sql_file.run_sql_file(spark, sql_file.packaged_statement(sql_file.QUARTER_REVIEWER_TOTALS), {}, views)
+        sql_file.run_statement(spark, sql_file.packaged_statement(sql_file.QUARTER_REVIEWER_TOTALS), {}, views)
+
+
+def test_sql_file_runs_with_parameters(spark, scratch_dir):
+    from revtally.plans import sql_file
+
+    path = os.path.join(scratch_dir, "above.sql")
+    with open(path, "w") as fh:
+        fh.write("SELECT id FROM numbers\nWHERE id > :least")
+    got = sql_file.run_sql_file(spark, path, {"least": 2}, {"numbers": spark.range(5)})
+    assert sorted(r.id for r in got.collect()) == [3, 4]
 
 
 def test_clean_table_skips_the_dedup_shuffle(spark, tables_root, scratch_dir):
