@@ -8,8 +8,9 @@ alone does not make a join exact.  So the words on both sides of each join are e
 together; where that does not agree with the end of one chunk and the start of the next, the
 two are merged and encoded as one, join after join, until it does.
 
-Tokenizers must separate text at ASCII white space that follows other characters, as those
-with a word pattern do.  Null texts have no tokens and decode to an empty text.
+Tokenizers must separate text wherever ASCII white space follows another character.  Those that
+drop white space always do; byte-level ones do unless that character is white space beyond
+ASCII, such as a no-break space.  Null texts have no tokens and decode to an empty text.
 """
 
 from __future__ import annotations

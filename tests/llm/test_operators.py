@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from revtally.llm.approximation_files import top_products
-from revtally.llm.bpe import encode_documents
+from revtally.llm.bpe import ChunkEncoder, encode_documents
 from revtally.llm.language_id import fit_language_model, identify_languages
 from revtally.llm.license_scan import scan_licenses
 from revtally.llm.mixing import mix_sources
@@ -90,6 +90,19 @@ def test_near_duplicates_match_brute_force(spark):
     assert kept.columns == docs.columns and kept.count() == len(set(group))
 
 
+def test_chunks_and_words_used_again_give_the_tokenizers_ids():
+    """Made-up texts of letters that change with their neighbours, marks and kinds of white space."""
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    pick = random.Random(3)
+    parts = ["a", "\u03a3", "word", " ", " ", "\n", "\t", "\x1c", "\x85", "\u00a0", "\u0301", "\u1100", "\u1161", "'s", "<|end", "oftext|>", "1", "!!"]
+    texts = ["".join(pick.choices(parts, k=k)) for k in [0, 1, 5, 40, 3000] * 40]
+    encoder = ChunkEncoder(tokenizer)
+    for text, (ids, decoded) in zip(texts * 2, encoder.run(texts) + encoder.run(texts)):
+        expected = tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(ids, np.uint32).tolist() == expected
+        assert decoded == tokenizer.decode(expected, skip_special_tokens=False)
+
+
 def test_encoding_is_the_tokenizers(spark):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(file)
