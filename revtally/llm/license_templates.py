@@ -1,9 +1,12 @@
-"""Licence notices by SPDX identifier, as they are put into files and pages."""
+"""Licence notices by SPDX identifier, as they are put into files and pages.
+
+Words in braces tell the licence from others and must stand in a text as they are here.
+"""
 
 TEMPLATES = {
     "MIT": [
-        "Released under the MIT license.",
-        "Licensed under the MIT License.",
+        "Released under the {MIT} license.",
+        "Licensed under the {MIT} License.",
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this software
         and associated documentation files (the "Software"), to deal in the Software without restriction,
         including without limitation the rights to use, copy, modify, merge, publish, distribute,
@@ -12,8 +15,8 @@ TEMPLATES = {
         permission notice shall be included in all copies or substantial portions of the Software.""",
     ],
     "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except
+        "Licensed under the {Apache License, Version 2.0}.",
+        """Licensed under the {Apache License, Version 2.0} (the "License"); you may not use this file except
         in compliance with the License. You may obtain a copy of the License at
         http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in
         writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT
@@ -21,23 +24,23 @@ TEMPLATES = {
         language governing permissions and limitations under the License.""",
     ],
     "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
+        "This work is licensed under the {GNU General Public License, version 3}.",
         """This program is free software: you can redistribute it and/or modify it under the terms of the
-        GNU General Public License as published by the Free Software Foundation, either version 3 of the
+        {GNU General Public License} as published by the Free Software Foundation, either {version 3} of the
         License, or (at your option) any later version.""",
     ],
     "GPL-2.0": [
-        "This work is licensed under the GNU General Public License, version 2.",
+        "This work is licensed under the {GNU General Public License, version 2}.",
         """This program is free software; you can redistribute it and/or modify it under the terms of the
-        GNU General Public License as published by the Free Software Foundation; either version 2 of the
+        {GNU General Public License} as published by the Free Software Foundation; either {version 2} of the
         License, or (at your option) any later version.""",
     ],
     "MPL-2.0": [
-        """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
+        """This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}. If a copy of
         the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
     ],
     "BSD": [
-        "Use of this source code is governed by a BSD-style license.",
+        "Use of this source code is governed by a {BSD}-style license.",
         """Redistribution and use in source and binary forms, with or without modification, are permitted
         provided that the following conditions are met: Redistributions of source code must retain the
         above copyright notice, this list of conditions and the following disclaimer.""",
@@ -47,8 +50,8 @@ TEMPLATES = {
         fee is hereby granted, provided that the above copyright notice and this permission notice appear
         in all copies.""",
     ],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "CC-BY-4.0": ["Licensed under {CC BY 4.0}.", "This work is licensed under a {Creative Commons Attribution 4.0} International License."],
+    "CC-BY-SA-4.0": ["Licensed under {CC BY-SA 4.0}.", "This work is licensed under a {Creative Commons Attribution-ShareAlike 4.0} International License."],
+    "CC-BY-NC-4.0": ["Licensed under {CC BY-NC 4.0}.", "This work is licensed under a {Creative Commons Attribution-NonCommercial 4.0} International License."],
     "CC0-1.0": ["To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."],
 }

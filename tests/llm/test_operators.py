@@ -15,7 +15,8 @@ from tokenizers import Tokenizer
 from revtally.llm.approximation_files import top_products
 from revtally.llm.bpe import ChunkEncoder, encode_documents
 from revtally.llm.language_id import fit_language_model, identify_languages
-from revtally.llm.license_scan import scan_licenses
+from revtally.llm.license_scan import find_notices, scan_licenses, template_index
+from revtally.llm.license_templates import TEMPLATES
 from revtally.llm.mixing import mix_sources
 from revtally.llm.multi_index import nearest_vectors
 from revtally.llm.repeated_passages import remove_repeated_passages
@@ -202,6 +203,19 @@ def test_notices_are_found_with_their_place(spark):
     assert texts[3][found[0].start: found[0].end] == notice
 
 
+def licenses_in(text):
+    return [name for name, *_ in find_notices(text, *template_index(TEMPLATES))]
+
+
+def test_the_words_that_name_a_licence_must_match():
+    assert licenses_in("Released under the MIT license.") == licenses_in("It is distributed under the MIT license.") == ["MIT"]
+    assert licenses_in("It was released under the same license.") == []
+    assert "MIT" not in licenses_in("Released under the BSD license.")
+    assert licenses_in("Released under the Apache License, Version 2.0") == ["Apache-2.0"]
+    assert "GPL-3.0" not in licenses_in("This work is licensed under the GNU Lesser General Public License, version 3.")
+    assert licenses_in("Licensed under the MIT License or the Apache License, Version 2.0.") == ["MIT", "Apache-2.0"]
+
+
 def test_the_permutation_reaches_every_slot():
     for size in (1, 2, 5, 64, 1000):
         assert sorted(permuted(np.arange(size), size, 9)) == list(range(size))
