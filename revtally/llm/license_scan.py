@@ -10,7 +10,7 @@ marked words are indexed by the triples that touch them.
 
 Defined cases: null texts and texts without words have no notice; of notices that claim the same
 words the one with the most matching words is reported, then the first by name; a sentence that
-names two licences has a notice for each.
+names two licences has a notice for each.  An SPDX tag is a notice under the name it gives.
 """
 
 from __future__ import annotations
@@ -29,6 +29,9 @@ from revtally.llm.license_templates import TEMPLATES
 from revtally.llm.tables import read_table
 
 WORD = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
+# A tag names its licence, or several joined by operators, in a form of its own.
+_TERM = r"(?:[A-Za-z0-9]+(?:[.:-][A-Za-z0-9]+)*\+?|\([^()\n]{1,200}\))"
+TAG = re.compile(rf"SPDX-License-Identifier:[ \t]*({_TERM}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_TERM})*)")
 MARKED = re.compile(r"\{([^{}]*)\}")
 GRAM = 3
 WINNOW = 2
@@ -43,6 +46,7 @@ class Template:
     name: str
     words: list[str]
     runs: list[tuple[int, int]]  # first word and end of each marked run
+    marks: list[str]  # the marked runs, with a space around each word
 
     @classmethod
     def read(cls, name: str, text: str) -> Template:
@@ -52,7 +56,7 @@ class Template:
             if i % 2 and found:
                 runs.append((len(words), len(words) + len(found)))
             words += found
-        return cls(name, words, runs)
+        return cls(name, words, runs, [f" {' '.join(words[first:end])} " for first, end in runs])
 
     def named_by(self, places: dict[int, int]) -> list[int] | None:
         """The places in the text that name the licence, from the place of each matching word;
@@ -131,12 +135,16 @@ def find_notices(text: str | None, known, index) -> list[tuple[str, float, int,
             for diagonal in sorted(near):
                 if last is None or diagonal > last + BAND:
                     last = diagonal
+                    if template.marks:
+                        around = f" {' '.join(words[max(0, diagonal - BAND): max(0, diagonal + len(template.words) + BAND)])} "
+                        if not all(mark in around for mark in template.marks):
+                            continue
                     places, first, end = banded_alignment(template.words, words, diagonal)
                     coverage = len(places) / len(template.words)
                     if coverage >= MIN_COVERAGE and (named := template.named_by(places)):
                         found.append((-len(places), -coverage, template.name, at + spans[first][0], at + spans[end - 1][1],
                                       [at + spans[j][0] for j in named], [at + spans[j][0] for j in places.values()]))
-    notices, claimed = [], set()
+    notices, claimed = [(m[1], 1.0, *m.span(), m[0]) for m in TAG.finditer(text or "")], set()
     for _, coverage, name, first, end, named, matching in sorted(found):
         if claimed.isdisjoint(named):
             claimed.update(matching)

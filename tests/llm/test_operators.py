@@ -216,6 +216,25 @@ def test_the_words_that_name_a_licence_must_match():
     assert licenses_in("Licensed under the MIT License or the Apache License, Version 2.0.") == ["MIT", "Apache-2.0"]
 
 
+@pytest.mark.parametrize("text, names", [
+    ("Licensed under the BSD License.", ["BSD"]),
+    ("Released under the 3-Clause BSD license", ["BSD-3-Clause"]),
+    ("This work is licensed under the GNU Lesser General Public License, version 3.", ["LGPL-3.0"]),
+    ("This work is licensed under the GNU Affero General Public License, version 3.", ["AGPL-3.0"]),
+    ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0"]),
+    ("Distributed under the GNU GPL v2", ["GPL-2.0"]),
+    ("Licensed under the Apache License.", ["Apache"]),
+    ("Licensed under CC BY-ND 4.0.", ["CC-BY-ND-4.0"]),
+    ("Licensed under CC BY 4.0.", ["CC-BY-4.0"]),
+    ("licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License", ["CC-BY-NC-SA-3.0"]),
+    ("made available under the terms of the Eclipse Public License 2.0", ["EPL-2.0"]),
+    ("# SPDX-License-Identifier: MIT OR Apache-2.0\n", ["MIT OR Apache-2.0"]),
+    ("a licence to kill, released under the name of the author", []),
+])
+def test_common_licences_are_told_apart(text, names):
+    assert licenses_in(text) == names
+
+
 def test_the_permutation_reaches_every_slot():
     for size in (1, 2, 5, 64, 1000):
         assert sorted(permuted(np.arange(size), size, 9)) == list(range(size))
