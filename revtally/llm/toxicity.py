@@ -9,7 +9,7 @@ documents that are not toxic, and the cut between scores from both classes.
 
 Defined cases: null texts and texts without letters have no passage and the lowest score;
 without labels of both kinds every score is 0; repeated labels of a document count as toxic
-if one of them is.
+if one of them is.  Every word with a positive weight counts, and each task holds all of them in memory.
 """
 
 from __future__ import annotations
@@ -28,8 +28,6 @@ from revtally.llm.tables import read_table
 from revtally.operators.base import broadcast_if_small
 
 WORD = re.compile(r"[^\W\d_]+")
-# The weights of this many words are kept, the surest first.
-VOCABULARY = 50_000
 # The prior counts as much as this share of the labelled words.
 PRIOR_SHARE = 0.01
 # Standard deviations taken off a weight, so that rare words need more evidence.
@@ -122,7 +120,7 @@ def fit_toxicity_model(labelled: DataFrame, text_col: str = "text", toxic_col: s
     weight = odds - MARGIN * F.sqrt(1 / toxic + 1 / clean)
     rows = (
         counts.filter((F.col("word") != "") & (seen > 2)).select("word", "clean", "toxic", weight.alias("weight"))
-        .filter("weight > 0").orderBy(F.desc("weight"), "word").limit(VOCABULARY).collect()
+        .filter("weight > 0").collect()
     )
     model = ToxicityModel({r.word: r.weight for r in rows})
     toxic_share = (sum(r.toxic for r in rows) + 1) / (total.toxic + 2)

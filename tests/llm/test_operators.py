@@ -6,6 +6,7 @@ All texts are made up for the tests.
 import os
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -155,6 +156,15 @@ def test_toxic_texts_are_scored_above_others(spark):
     assert {r.score for r in score_toxicity(table(spark), fit_toxicity_model(known.limit(0))).collect()} == {0.0}
 
 
+def test_every_word_with_a_positive_weight_is_kept(spark):
+    """Made-up words: all of one half stand in toxic texts only."""
+    names = ["".join(letters) for letters in product("abcdefghijklmnop", repeat=4)][:60_000]
+    texts = [" ".join(kind + n for n in names) for kind in ("x", "y")]
+    known = spark.createDataFrame([(i % 2,) for i in range(60)], "toxic int").withColumn(
+        "text", F.when(F.col("toxic") == 1, texts[0]).otherwise(texts[1]))
+    assert set(fit_toxicity_model(known).weights) == {"x" + n for n in names}
+
+
 def test_passages_are_the_maximal_ones():
     model = ToxicityModel({"bad": 2.0, "worse": 3.0}, other=-1.0)
     passages, words = toxic_passages("ok bad ok worse ok ok ok ok bad. ok", model)
