@@ -38,18 +38,16 @@ WINDOW = 200
 ANCHOR = 48
 HOT_PLACES = 1_500
 # Suffix ranks have 21 bits, so a block must stay below 2 MiB; one bucket may go beyond this size.
-BLOCK_BYTES = 1_000_000
+BLOCK_BYTES = 250_000
 # Bytes of text that one vectorised step works on, unless a single text is longer.
-TEXT_BYTES = 2_000_000
+TEXT_BYTES = 250_000
 END = 255  # no UTF-8 text holds this byte
 
-_BYTE_HASH = np.random.default_rng(11).integers(0, 1 << 63, 256).astype(np.uint64)
 _ODD = 0x9E3779B97F4A7C15
 
 
-def _over_runs(values: np.ndarray, length: int, combine) -> np.ndarray:
-    """``combine`` over every ``length`` consecutive values, by doubling."""
-    size = 1
+def _over_runs(values: np.ndarray, length: int, combine, size: int = 1) -> np.ndarray:
+    """``combine`` over every ``length`` consecutive places, by doubling; each value stands for ``size`` of them."""
     while size < length:
         step = min(size, length - size)
         values = combine(values[: len(values) - step], values[step:], step)
@@ -57,6 +55,11 @@ def _over_runs(values: np.ndarray, length: int, combine) -> np.ndarray:
     return values
 
 
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    hashes = hashes * np.uint64(_ODD)
+    return hashes ^ hashes >> np.uint64(31)
+
+
 def _text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Slices of the batches with about ``TEXT_BYTES`` each, their bytes and where each text starts and ends."""
     for batch in batches:
@@ -76,8 +79,10 @@ def fragments(data: np.ndarray, offsets: np.ndarray, window: int, anchor: int) -
     if len(data) < window:
         return tuple(np.empty(0, np.int64) for _ in range(5))
     most = window - anchor + 1  # windows that can hold the same run of bytes
-    grams = _over_runs(_BYTE_HASH[data], anchor, lambda a, b, step: a * np.uint64(pow(_ODD, step, 1 << 64)) + b)
-    grams = (grams ^ grams >> np.uint64(31)) * np.uint64(_ODD)
+    size = min(anchor, 8)
+    eight = np.ndarray(len(data) - size + 1, "<u8", np.append(data, np.zeros(8, np.uint8)).data, strides=(1,))
+    grams = _mixed(eight << np.uint64(64 - 8 * size))
+    grams = _mixed(_over_runs(grams, anchor, lambda a, b, step: a * np.uint64(pow(_ODD, step, 1 << 64)) + b, size))
     minimisers = _over_runs(grams, most, lambda a, b, step: np.minimum(a, b))
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     inside = np.flatnonzero(text[: len(minimisers)] == text[window - 1:])
@@ -85,8 +90,9 @@ def fragments(data: np.ndarray, offsets: np.ndarray, window: int, anchor: int) -
         return tuple(np.empty(0, np.int64) for _ in range(5))
     value, owner = minimisers[inside], text[inside]
     begun = np.flatnonzero(np.append(True, (value[1:] != value[:-1]) | (owner[1:] != owner[:-1])))
-    within = np.arange(len(inside)) - np.repeat(begun, np.diff(np.append(begun, len(inside))))
-    begun = np.flatnonzero(within % most == 0)
+    length = np.diff(np.append(begun, len(inside)))
+    if length.max() > most:  # periodic text: cut its long runs
+        begun = np.flatnonzero((np.arange(len(inside)) - np.repeat(begun, length)) % most == 0)
     # The first byte run of a window leaves with the next one; if that has the same minimiser, it occurs again.
     again = np.append(False, value[:-1] == grams[inside[:-1]])
     again[begun] = False
@@ -131,10 +137,14 @@ def parted_suffixes(data: np.ndarray, order: np.ndarray, depth: int) -> np.ndarr
     parted[[0, n]] = True
     first, last = np.array([0], np.int32), np.array([n - 1], np.int32)
     for _ in range(depth):
+        wide = last > first
+        single = extended[first[~wide]]  # one suffix, one byte before it
+        first, last = first[wide], last[wide]
         size = last - first + 1
         inside = np.arange(size.sum(), dtype=np.int32) + np.repeat(first - np.cumsum(size, dtype=np.int32) + size, size)
         ends = np.sort(extended[inside[later[inside] > np.repeat(last, size)]])
         starts = np.sort(extended[inside[earlier[inside] < np.repeat(first, size)]])
+        starts, ends = np.append(starts, single), np.append(ends, single)
         new = ~parted[ends + 1]
         first, last = starts[new], ends[new]
         parted[last + 1] = True
