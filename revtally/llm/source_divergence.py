@@ -37,10 +37,11 @@ TOP_TERMS = 200
 UNIT = 1_000_000_000
 SHARD_TERMS = 100_000
 BROADCAST_TERMS = 5_000_000
-# Distinct (language, term) or (language, source, slot) counts that a task holds before it passes them on.
-HELD_COUNTS = 2_000_000
+# Distinct terms, and slots of all its sources, that a task holds before it passes their counts on.
+HELD_TERMS = 2_000_000
+HELD_SLOTS = 20_000_000
 # Counts (sources times terms) that one comparison task holds.
-BLOCK_COUNTS = 4_000_000
+BLOCK_COUNTS = 200_000
 
 # A term is a run of letters A to Z and characters beyond ASCII; only A to Z are lower-cased.
 _TO_TERMS = bytes(b if b >= 128 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
@@ -111,7 +112,7 @@ def frequent_terms(documents: DataFrame, least: int = MIN_DOCUMENTS) -> DataFram
         for batch in batches:
             for text, lang in zip(batch["text"], batch["lang"].to_pylist()):
                 counts.setdefault(lang, Counter()).update(set(terms_of(text.as_py())))
-            if sum(map(len, counts.values())) > HELD_COUNTS:
+            if sum(map(len, counts.values())) > HELD_TERMS:
                 yield from passed_on(counts)
                 counts = {}
         yield from passed_on(counts)
@@ -182,7 +183,7 @@ def _slot_counts(documents: DataFrame, hashes: DataFrame, shards: int) -> DataFr
                     if (lang, source, s) not in dense:
                         dense[lang, source, s] = np.zeros(len(known[lang, s].terms), np.int64)
                     dense[lang, source, s][slots[kept]] += numbers[mine[kept]]
-                if sum(map(len, dense.values())) > HELD_COUNTS:
+                if sum(map(len, dense.values())) > HELD_SLOTS:
                     yield from passed_on(dense, known)
                     dense = {}
         yield from passed_on(dense, known)

@@ -39,7 +39,7 @@ def plain_divergence(rows, least=3, top=200):
     return out
 
 
-@pytest.mark.parametrize("limits", [{}, {"SHARD_TERMS": 20, "BROADCAST_TERMS": 60, "HELD_COUNTS": 50, "BLOCK_COUNTS": 40}])
+@pytest.mark.parametrize("limits", [{}, {"SHARD_TERMS": 20, "BROADCAST_TERMS": 60, "HELD_TERMS": 50, "HELD_SLOTS": 90, "BLOCK_COUNTS": 40}])
 def test_divergence_matches_a_plain_computation(spark, monkeypatch, limits):
     for name, value in limits.items():
         monkeypatch.setattr(module, name, value)
