@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revtally import schemas
-from revtally.operators import activity, approx, audits, base, models, periods, reviewer_changes, rollup_table, sections
+from revtally.operators import activity, approx, audits, base, decisions, models, periods, review_queue, reviewer_changes, rollup_table, sections
 from revtally.plans import backfill, render
 from revtally.session import reliable_checkpoint, work_path
 from revtally.sources import ingest, sinks
@@ -218,6 +218,27 @@ def approx_risk_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return approx.approx_risk_quantiles(_reported(spark, tables_dir), _t(spark, tables_dir, "report_dates"))
 
 
+# The review queue and decisions.
+
+
+def _queue(fn):
+    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
+        return fn(_t(spark, tables_dir, "addon_versions"), _t(spark, tables_dir, "reviews"), _t(spark, tables_dir, "report_dates"))
+
+    job.__name__ = f"{fn.__name__}_job"
+    job.__doc__ = fn.__doc__
+    return job
+
+
+review_turnaround_job = _queue(review_queue.review_turnaround)
+review_queue_backlog_job = _queue(review_queue.review_queue_backlog)
+review_worklist_job = _queue(review_queue.review_worklist)
+
+
+def overturned_approvals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return decisions.overturned_approvals(_t(spark, tables_dir, "reviews"))
+
+
 # Reviewer changes.
 
 

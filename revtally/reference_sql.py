@@ -42,6 +42,10 @@ LOCATIONS = {
             "reviewer_upsert",
             "point_in_time_volunteer_ratio",
             "reviewer_quarter_leaderboard",
+            "review_turnaround",
+            "review_queue_backlog",
+            "review_worklist",
+            "overturned_approvals",
         )
     },
     **{name: "revtally.plans" for name in ("report_section_rows", "html_table", "html_section", "sql_file_query")},

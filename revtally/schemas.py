@@ -44,6 +44,17 @@ ADDONS = T.StructType(
     ]
 )
 
+ADDON_VERSIONS = T.StructType(
+    [
+        T.StructField("version_id", T.LongType()),
+        T.StructField("addon_id", T.LongType()),
+        T.StructField("version", T.StringType()),
+        T.StructField("channel", T.StringType()),
+        T.StructField("submitted_at", T.TimestampNTZType()),
+        T.StructField("file_size", T.LongType()),
+    ]
+)
+
 REVIEWER_UPDATES = T.StructType(
     [
         T.StructField("update_id", T.LongType()),
@@ -61,6 +72,7 @@ TABLES = {
     "reviews": REVIEWS,
     "reviewers": REVIEWERS,
     "addons": ADDONS,
+    "addon_versions": ADDON_VERSIONS,
     "reviewer_updates": REVIEWER_UPDATES,
     "report_dates": REPORT_DATES,
 }

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("reviews", "reviewers", "addons", "reviewer_updates", "report_dates")
+TABLES = ("reviews", "reviewers", "addons", "addon_versions", "reviewer_updates", "report_dates")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
