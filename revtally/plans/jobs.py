@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from revtally import schemas
 from revtally.operators import activity, approx, audits, base, decisions, models, periods, review_queue, reviewer_changes, rollup_table, sections
-from revtally.plans import backfill, render
+from revtally.plans import backfill, digest, render, report_diff
 from revtally.session import reliable_checkpoint, work_path
 from revtally.sources import ingest, sinks
 from revtally.sources.tables import load_table, table_path
@@ -166,6 +166,20 @@ def report_backfill_resume_job(spark: SparkSession, tables_dir: str, out_dir: st
     return backfill.read_backfill(spark, path)
 
 
+def weekly_report_diff_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return report_diff.weekly_report_diff(_reported(spark, tables_dir), _t(spark, tables_dir, "reviewers"), _t(spark, tables_dir, "report_dates"))
+
+
+def reviewer_digest_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every active reviewer's message of each report date below ``out_dir`` (by default a
+    fresh folder under the checkpoint folder), replacing those of earlier runs, and read them back."""
+    path = out_dir or work_path(spark, "reviewer-digests")
+    dates = _t(spark, tables_dir, "report_dates")
+    messages = digest.reviewer_digests(_reported(spark, tables_dir), _t(spark, tables_dir, "reviewers"), _t(spark, tables_dir, "addons"), dates)
+    digest.write_digests(messages, dates, path)
+    return digest.read_digests(spark, path)
+
+
 # Audits, activity and estimates.
 
 

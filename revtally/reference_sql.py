@@ -48,7 +48,7 @@ LOCATIONS = {
             "overturned_approvals",
         )
     },
-    **{name: "revtally.plans" for name in ("report_section_rows", "html_table", "html_section", "sql_file_query")},
+    **{name: "revtally.plans" for name in ("report_section_rows", "html_table", "html_section", "sql_file_query", "weekly_report_diff")},
     **{name: "revtally.sources" for name in ("review_ingest", "review_incremental_append")},
 }
 
