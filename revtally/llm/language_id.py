@@ -17,10 +17,11 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from revtally.llm.tables import read_table
+from revtally.llm.tables import read_table, saved
+from revtally.operators.base import broadcast_if_small
 
 UNDETERMINED = "und"
 # Languages by family; a language that is not listed is a family of its own.
@@ -33,9 +34,9 @@ FAMILIES = {
     "indo-aryan": ["bn", "gu", "hi", "mr", "ne", "pa", "ur"],
 }
 FEATURES = 2048
-# The models are fitted on about this many documents of each language at most.
+# The models are fitted on at most this many different texts of each language.
 SAMPLE_PER_LANGUAGE = 1000
-# The machines that tell families apart see about this many documents in all at most.
+# The machines that tell families apart see at most this many texts in all.
 SAMPLE_OF_FAMILIES = 6000
 # Characters that are counted at a time, so that a long text needs no more memory.
 STEP = 500_000
@@ -110,15 +111,19 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
     """Fit on the rows of ``labelled`` that have a language and a letter in their text."""
     known = labelled.select(F.col(f"`{text_col}`").alias("text"), F.col(f"`{lang_col}`").alias("lang")).filter(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}
-    if not counts:
+    # Each language's texts with the smallest hashes, copies counted once: the same if a task runs again.
+    digest = known.select("lang", F.xxhash64("text").alias("hash")).distinct()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    sample = saved(digest.withColumn("place", place).filter(F.col("place") <= sample_per_language), "language-sample")
+    languages = [r.lang for r in sample.select("lang").distinct().collect()]
+    if not languages:
         return LanguageModel()
     family_of = {lang: name for name, langs in FAMILIES.items() for lang in langs}
     families: dict[str, list[str]] = {}
-    for lang in sorted(counts):
+    for lang in sorted(languages):
         families.setdefault(family_of.get(lang, lang), []).append(lang)
     model = LanguageModel(list(families.values()))
-    if len(counts) == 1:
+    if len(languages) == 1:
         return model
 
     @F.pandas_udf("array<double>")
@@ -128,23 +133,20 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
     # One machine for each family (its languages against the rest) and for each pair within one.
     machines = [(f, None) for f in families if len(families) > 1]
     machines += [pair for langs in families.values() for pair in combinations(langs, 2)]
-    of_families = min(1.0, SAMPLE_OF_FAMILIES / (sample_per_language * len(counts)))
+    of_families = max(1, min(sample_per_language, SAMPLE_OF_FAMILIES // len(languages)))
     used = known.sparkSession.createDataFrame(
-        [(lang, i, lang in families[a] if b is None else lang == b,
-          (of_families if b is None else 1.0) * sample_per_language / counts[lang])
-         for lang in counts for i, (a, b) in enumerate(machines) if b is None or lang in (a, b)],
-        "lang string, machine int, positive boolean, share double")
+        [(lang, i, lang in families[a] if b is None else lang == b, of_families if b is None else sample_per_language)
+         for lang in languages for i, (a, b) in enumerate(machines) if b is None or lang in (a, b)],
+        "lang string, machine int, positive boolean, places int")
 
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
         weights = fit_linear_svm(np.stack(rows["features"]), rows["positive"].to_numpy())
         return pd.DataFrame({"machine": rows["machine"][:1], "weights": [weights]})
 
-    # A hash of the text picks the sample, so that it is the same if a task runs again.
+    texts = known.withColumn("hash", F.xxhash64("text")).join(broadcast_if_small(sample), ["lang", "hash"]).dropDuplicates(["lang", "hash"])
     fitted = (
-        known.join(F.broadcast(used), "lang")
-        .filter(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < F.col("share") * 1_000_003)
-        .select("machine", "positive", features("text").alias("features"))
-        .groupBy("machine").applyInPandas(fit, "machine int, weights array<double>").collect()
+        texts.select("lang", "place", features("text").alias("features")).join(F.broadcast(used), "lang").filter("place <= places")
+        .select("machine", "positive", "features").groupBy("machine").applyInPandas(fit, "machine int, weights array<double>").collect()
     )
     weights = {machines[r.machine]: np.array(r.weights) for r in fitted}
     if len(families) > 1:
