@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revtally.llm.tables import read_table, saved
+from revtally.session import work_path
 
 # Split pattern that goes with the byte-level rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -102,14 +103,15 @@ def in_training_order(sequences: DataFrame, key: int = 0, per_shard: int = PER_S
     placed = stored.join(F.broadcast(starts), "part").select(slot.alias("slot"), "doc_ids", "tokens")
     shard = F.floor(F.col("slot") / per_shard).cast("int")
     return (
-        placed.withColumn("shard", shard).repartitionByRange(max(1, -(-size // per_shard)), "shard").sortWithinPartitions("slot")
+        placed.withColumn("shard", shard).repartitionByRange(max(1, -(-size // per_shard)), "shard").sortWithinPartitions("shard", "slot")
         .select("slot", "shard", (F.col("slot") % per_shard).cast("int").alias("position"), "doc_ids", "tokens")
     )
 
 
 def write_shards(ordered: DataFrame, path: str) -> None:
     """One folder for each shard, its sequences in slot order."""
-    ordered.write.partitionBy("shard").option("compression", "none").parquet(path)
+    # Spark sorts by the folder's column alone, and so drops the slots' order, unless it is part of the sort.
+    ordered.sortWithinPartitions("shard", "slot").write.partitionBy("shard").option("compression", "none").parquet(path)
 
 
 def read_from_slot(spark: SparkSession, path: str, slot: int, per_shard: int = PER_SHARD) -> DataFrame:
@@ -118,9 +120,12 @@ def read_from_slot(spark: SparkSession, path: str, slot: int, per_shard: int = P
 
 
 def training_order_job(spark: SparkSession, tables_dir: str, ranks_file: str | None = None) -> DataFrame:
-    """The documents as token sequences in training order.
+    """The documents as token sequences in training order, written as shards below the checkpoint
+    folder and read back.
 
     The rank file defaults to ``byte_bpe_multi_50k.tiktoken`` in the folder that TOKENIZER_DIR names.
     """
     file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    return in_training_order(token_sequences(read_table(spark, tables_dir, "documents"), file))
+    ordered, path = in_training_order(token_sequences(read_table(spark, tables_dir, "documents"), file)), work_path(spark, "training-shards")
+    write_shards(ordered, path)
+    return spark.read.schema(ordered.schema).parquet(path).select(*ordered.columns)
