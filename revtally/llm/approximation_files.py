@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from revtally.llm.tables import read_table
-from revtally.llm.vector_blocks import search_blocks, usable_vectors
+from revtally.llm.vector_blocks import query_vectors, search_blocks, usable_vectors
 
 SCALE = 1024
 CELLS = 64  # per number
@@ -49,7 +49,7 @@ def top_products(table: DataFrame, queries: DataFrame, k: int = 10, id_col: str
             results.append((ids[other[: len(scores)]], scores))
         return results
 
-    return search_blocks(usable_vectors(table, id_col, vector_col), usable_vectors(queries, id_col, vector_col), k, search, "long")
+    return search_blocks(usable_vectors(table, id_col, vector_col), query_vectors(queries, id_col, vector_col), k, search, "long")
 
 
 def top_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:

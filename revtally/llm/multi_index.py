@@ -3,7 +3,7 @@
 The two halves of a vector are quantised apart, each to the nearest of ``cells`` centroids, so
 the pairs of centroids cut the space finely at little cost.  A query walks the pairs by the
 sum of its halves' inner products with them, best first, with a heap.  It stops when the pairs
-hold a given share of all vectors, and those vectors are ranked by their exact inner product.
+hold a given share of all vectors and at least ``k`` besides the query's own, and those vectors are ranked by their exact inner product.
 
 Vectors that are null, zero, or hold a null or non-finite number take no part.  The centroids
 are fitted on a sample of bounded size; every vector is indexed.
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revtally.llm.tables import read_table
-from revtally.llm.vector_blocks import search_blocks, usable_vectors
+from revtally.llm.vector_blocks import query_vectors, search_blocks, usable_vectors
 
 CELLS = 64
 SAMPLE = 16_384
@@ -65,10 +65,9 @@ def last_cell_sum(first: np.ndarray, second: np.ndarray, counts: np.ndarray, wan
 def nearest_vectors(table: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding",
                     cells: int = CELLS, share: float = SHARE) -> DataFrame:
     """(query_id, rank, vec_id, score) of about the ``k`` largest inner products of each query."""
-    def nonzero(rows):
-        return usable_vectors(rows, id_col, vector_col).filter(F.exists("vector", lambda x: x != 0))
-
-    vectors, queries = nonzero(table), nonzero(queries)
+    nonzero = F.exists("vector", lambda x: x != 0)
+    vectors = usable_vectors(table, id_col, vector_col).filter(nonzero)
+    queries = query_vectors(queries, id_col, vector_col).filter(nonzero)
     sample = vectors.orderBy(F.xxhash64("id")).limit(SAMPLE).collect()
     models = {}
     for width in {len(r.vector) for r in sample}:
@@ -97,7 +96,9 @@ def nearest_vectors(table: DataFrame, queries: DataFrame, k: int = 20, id_col: s
             for vector in batch["vector"]:
                 if len(vector) in models:
                     sums = [c @ half for c, half in zip(models[len(vector)], np.split(vector, [len(vector) // 2]))]
-                    reach.append(last_cell_sum(*sums, counts[len(vector)], share * counts[len(vector)].sum()))
+                    held = int(counts[len(vector)].sum())
+                    # k others and the query's own vector at least, where there are as many
+                    reach.append(last_cell_sum(*sums, counts[len(vector)], min(held, max(share * held, k + 1))))
                 else:
                     reach.append(0.0)
             yield batch.assign(reach=reach)

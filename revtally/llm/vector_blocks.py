@@ -30,6 +30,11 @@ def usable_vectors(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
         F.col("id").isNotNull() & F.col("vector").isNotNull() & finite)
 
 
+def query_vectors(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
+    """The usable vectors, each id once: of rows that share an id the smallest vector is asked for."""
+    return usable_vectors(table, id_col, vector_col).groupBy("id").agg(F.min("vector").alias("vector"))
+
+
 def matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
     return column.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
