@@ -19,7 +19,6 @@ _COMMON = {
     "quote": '"',
     "escape": '"',
     "header": "true",
-    "nullValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": TIMESTAMP_FORMAT,
@@ -29,6 +28,11 @@ _COMMON = {
 }
 
 
+# What an empty field is read as on the way to null.  It must differ from the empty string that a quoted
+# empty field is read as, and no text holds it: the code point is never assigned to a character.
+NULL_MARK = "\ufdd0null\ufdd0"
+
+
 def read_tsv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
     """Typed rows from tab-separated files.
 
@@ -38,6 +42,7 @@ def read_tsv(spark: SparkSession, path: str, schema: T.StructType, multi_line: b
     return (
         spark.read.schema(schema)
         .options(**_COMMON)
+        .option("nullValue", NULL_MARK)
         .option("mode", "FAILFAST")
         .option("enforceSchema", "false")
         .option("multiLine", "true" if multi_line else "false")
@@ -48,4 +53,4 @@ def read_tsv(spark: SparkSession, path: str, schema: T.StructType, multi_line: b
 
 def write_tsv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write rows as tab-separated text with one header line per file."""
-    df.write.mode(mode).options(**_COMMON).option("quoteAll", "false").csv(path)
+    df.write.mode(mode).options(**_COMMON).option("nullValue", "").option("emptyValue", '""').option("quoteAll", "false").csv(path)

@@ -20,12 +20,22 @@ def test_tsv_round_trip_keeps_text(spark, scratch_dir):
         (1, "  Ada  ", None, True, TS(2024, 1, 1, 0, 0, 0, 1)),
         (2, 'B "the" <b>&', "x\ty@example.org", False, TS(2024, 2, 3, 4, 5, 6, 789000)),
         (3, "line\nbreak", "NULL", None, TS(2023, 12, 31, 23, 59, 59, 999999)),
+        (4, "", None, None, None),
+        (5, " ", "", None, None),
     ]
     df = spark.createDataFrame(rows, schemas.REVIEWERS)
     path = os.path.join(scratch_dir, "t")
     tsv.write_tsv(df, path)
-    back = sorted(tuple(r) for r in tsv.read_tsv(spark, path, schemas.REVIEWERS).collect())
-    assert back == sorted(rows)
+    assert sorted(tsv.read_tsv(spark, path, schemas.REVIEWERS).collect()) == rows
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_tsv_tells_empty_strings_from_nulls(spark, scratch_dir, multi_line):
+    path = os.path.join(scratch_dir, "written-by-hand.tsv")
+    with open(path, "w") as fh:
+        fh.write('a\tb\tc\n1\t""\t\n""\t\t3\n')
+    schema = spark.createDataFrame([], "a string, b string, c int").schema
+    assert [tuple(r) for r in tsv.read_tsv(spark, path, schema, multi_line).collect()] == [("1", "", None), ("", None, 3)]
 
 
 def test_tsv_wrong_width_fails(spark, scratch_dir):
@@ -134,8 +144,21 @@ def test_jdbc_pull_resumes_without_gaps_or_repeats(spark, scratch_dir):
     assert ingest.pull_new_reviews(spark, url, "LOG", user, password, target) == 0
     jdbc.write_jdbc(spark.createDataFrame([_review(i) for i in (4, 5, 5)], schemas.REVIEWS), url, "LOG", user, password)
     assert ingest.pull_new_reviews(spark, url, "LOG", user, password, target) == 2
-    got = sorted(r.review_id for r in ingest.read_review_table(spark, target).collect())
-    assert got == [1, 2, 3, 4, 5]
+    # a pull that stopped: some of its rows are in place, the highest id among them, but it was never published
+    spark.createDataFrame([_review(9)], schemas.REVIEWS).write.parquet(os.path.join(target, "pulls", "stopped"))
+    jdbc.write_jdbc(spark.createDataFrame([_review(i) for i in (6, 7, 9)], schemas.REVIEWS), url, "LOG", user, password)
+    assert ingest.pull_new_reviews(spark, url, "LOG", user, password, target) == 3
+    got = sorted(r.review_id for r in ingest.read_pulled_reviews(spark, target).collect())
+    assert got == [1, 2, 3, 4, 5, 6, 7, 9]
+
+
+def test_jdbc_ranges_are_even_despite_gaps(spark):
+    url, user, password = _derby(spark)
+    ids = [*range(1, 401), *range(10**9, 10**9 + 400), 2**60]  # two dense stretches far apart and a lone id
+    keyed = spark.createDataFrame([(i,) for i in ids] + [(None,)], "id long")
+    jdbc.write_jdbc(keyed, url, "GAPS", user, password)
+    parts = [len(p) for p in jdbc.read_jdbc_ranges(spark, url, "GAPS", "id", user, password, 8).rdd.glom().collect()]
+    assert sum(parts) == len(ids) + 1 and len(parts) == 8 and max(parts) <= 2 * len(ids) / 8
 
 
 def test_sql_file_needs_every_parameter(spark, tables_root):
