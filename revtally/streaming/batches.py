@@ -21,11 +21,14 @@ from revtally.functions import periods as P
 from revtally.operators import base, reviewer_changes
 from revtally.plans import render
 from revtally.session import reliable_checkpoint
-from revtally.sources import sinks
 from revtally.sources.tables import check_files
 from revtally.streaming import reviews as S
 
 
+# The review table's columns with its folders.
+_REVIEW_TABLE = T.StructType([*schemas.REVIEWS, T.StructField("review_day", T.DateType()), T.StructField("batch", T.LongType())])
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     p = spark._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
@@ -38,32 +41,31 @@ def check_batch_files(spark: SparkSession, batch: DataFrame) -> None:
         check_files(spark, [r[0] for r in batch.select(S.SOURCE_FILE).distinct().collect()], schemas.REVIEWS)
 
 
-def merge_new_reviews(spark: SparkSession, batch: DataFrame, target_path: str) -> None:
-    """Append the batch's reviews whose review_id is not yet in the target table
-    (partitioned by review_day).  A repeat has the same reviewed_at as its original,
-    so only the target partitions of the batch's days are read."""
+def merge_new_reviews(spark: SparkSession, batch: DataFrame, batch_id: int, target_path: str) -> DataFrame:
+    """Write the batch's reviews that no other batch has brought to the table at ``target_path``,
+    and return them.
+
+    The table has a folder per review day and batch.  A repeat has the same reviewed_at as its
+    original, so only the folders of the batch's days are read.  A replayed batch ignores what it
+    wrote itself and writes the same folders again."""
     check_batch_files(spark, batch)
-    rows = batch.select(*schemas.REVIEW_COLUMNS).dropDuplicates(["review_id"]).withColumn(
-        "review_day", P.day_of("reviewed_at")
-    )
-    rows = rows.persist()
-    try:
-        # the batch's distinct days prune the target scan; one small row per day
-        days = [r.review_day for r in rows.select("review_day").distinct().collect()]
-        if not days:
-            return
-        new = rows
-        # read just the partitions of those days, by path, instead of listing the table
-        paths = [os.path.join(target_path, f"review_day={d}") for d in days]
-        paths = [p for p in paths if _exists(spark, p)]
-        if paths:
-            present = spark.read.option("basePath", target_path).parquet(*paths).select(
-                "review_id", F.col("review_day").cast("date").alias("review_day")
-            )
-            new = rows.join(present, ["review_id", "review_day"], "left_anti")
-        new.hint("rebalance", "review_day").write.mode("append").partitionBy("review_day").parquet(target_path)
-    finally:
-        rows.unpersist()
+    rows = batch.select(*schemas.REVIEW_COLUMNS).dropDuplicates(["review_id"]).withColumn("review_day", P.day_of("reviewed_at"))
+    rows = reliable_checkpoint(rows)
+    # the batch's distinct days prune the target scan; one small row per day
+    days = [r.review_day for r in rows.select("review_day").distinct().collect()]
+    paths = [os.path.join(target_path, f"review_day={d}") for d in days]
+    new = rows
+    if paths := [p for p in paths if _exists(spark, p)]:
+        present = spark.read.schema(_REVIEW_TABLE).option("basePath", target_path).parquet(*paths)
+        present = present.where(F.col("batch") != batch_id).select("review_id", "review_day")
+        new = reliable_checkpoint(rows.join(present, ["review_id", "review_day"], "left_anti").select(*rows.columns))
+    replace_folders(new.withColumn("batch", F.lit(batch_id).cast("long")), target_path, "review_day", "batch")
+    return new.drop("review_day")
+
+
+def replace_folders(df: DataFrame, path: str, *folders: str) -> None:
+    """Write ``df`` in folders by the named columns; only the folders that it has rows for are replaced."""
+    df.hint("rebalance", *folders).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*folders).parquet(path)
 
 
 def ingest_stream(stream: DataFrame, target_path: str, checkpoint: str) -> StreamingQuery:
@@ -72,13 +74,13 @@ def ingest_stream(stream: DataFrame, target_path: str, checkpoint: str) -> Strea
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_new_reviews(spark, batch, target_path)
+        merge_new_reviews(spark, batch, batch_id, target_path)
 
     return S.start(stream, handle, checkpoint)
 
 
 def read_review_table(spark: SparkSession, target_path: str) -> DataFrame:
-    return spark.read.parquet(target_path).select(*schemas.REVIEW_COLUMNS)
+    return spark.read.schema(_REVIEW_TABLE).parquet(target_path).select(*schemas.REVIEW_COLUMNS)
 
 
 def upsert_stream(
@@ -101,12 +103,13 @@ _CLOCK_SCHEMA = T.StructType(
         T.StructField("last_logged_at", T.TimestampNTZType()),
     ]
 )
-_INDEX_SCHEMA = T.StructType(
+_REPORTS = T.StructType(
     [
-        T.StructField("week_end", T.DateType()),
         T.StructField("weekly_rows", T.LongType()),
         T.StructField("ratio_rows", T.LongType()),
         T.StructField("quarterly_rows", T.LongType()),
+        T.StructField("html", T.StringType()),
+        T.StructField("week_end", T.DateType()),
     ]
 )
 
@@ -116,10 +119,9 @@ class WeeklyReportWriter:
     renders each Monday's report once that week has closed.
 
     Layout under ``out_dir``: ``reviews`` (distinct reviews by day), ``_clock`` (per
-    batch, earliest review and latest arrival seen), ``reports/as_of=<Monday>`` (the
-    HTML) and ``_index`` (written weeks and their row counts).  A week is written
-    once: weeks in ``_index`` are skipped, and a report is indexed only after its
-    file is committed, so a restart re-renders at most the weeks in flight."""
+    batch, earliest review and latest arrival seen) and ``reports/week_end=<Monday>`` (the
+    HTML and its row counts, one file).  A week whose file is there is done.  So a restart
+    writes the missing weeks only and never a report again."""
 
     def __init__(self, spark: SparkSession, reviewers: DataFrame, out_dir: str, lateness_days: int = S.LATENESS_DAYS):
         self.spark = spark
@@ -128,7 +130,6 @@ class WeeklyReportWriter:
         self.reviews_path = os.path.join(out_dir, "reviews")
         self.clock_path = os.path.join(out_dir, "_clock")
         self.reports_path = os.path.join(out_dir, "reports")
-        self.index_path = os.path.join(out_dir, "_index")
 
     def _table(self, path: str, schema: T.StructType) -> DataFrame:
         if _exists(self.spark, path):
@@ -137,16 +138,10 @@ class WeeklyReportWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        batch = batch.persist()
-        try:
-            merge_new_reviews(spark, batch, self.reviews_path)
-            seen = batch.agg(F.min("reviewed_at"), F.max("logged_at")).collect()[0]
-            if seen[0] is not None:
-                spark.createDataFrame([(batch_id, seen[0], seen[1])], _CLOCK_SCHEMA).write.mode("append").parquet(
-                    self.clock_path
-                )
-        finally:
-            batch.unpersist()
+        # repeats say nothing new about the time, so the new reviews are enough
+        seen = merge_new_reviews(spark, batch, batch_id, self.reviews_path).agg(F.min("reviewed_at"), F.max("logged_at")).collect()[0]
+        if seen[0] is not None:
+            spark.createDataFrame([(batch_id, *seen)], _CLOCK_SCHEMA).write.mode("append").parquet(self.clock_path)
         clock = self._table(self.clock_path, _CLOCK_SCHEMA).agg(F.min("first_reviewed_at"), F.max("last_logged_at")).collect()[0]
         if clock[0] is None:
             return
@@ -154,7 +149,7 @@ class WeeklyReportWriter:
         first_monday = first + datetime.timedelta(days=7 - first.weekday())
         # Mondays m that closed: the stream has shown logged_at >= m + lateness 00:00
         last_closed = clock[1].date() - datetime.timedelta(days=self.lateness_days)
-        done = {r.week_end for r in self._table(self.index_path, _INDEX_SCHEMA).select("week_end").collect()}
+        done = {r.week_end for r in self.read().select("week_end").distinct().collect()}
         # the closed, unwritten Mondays steer the render; one small value per week
         pending = []
         m = first_monday
@@ -175,15 +170,10 @@ class WeeklyReportWriter:
             reviews = spark.read.option("basePath", self.reviews_path).parquet(*paths).select(*schemas.REVIEW_COLUMNS)
         parts = render.ReportParts(reviews, self.reviewers, dates, visible_days=self.lateness_days, quarter_to_date=True)
         reports = reliable_checkpoint(render.weekly_report(parts))
-        sinks.write_reports(reports.select("as_of", "html"), self.reports_path)
-        reports.select(
-            F.col("as_of").alias("week_end"), "weekly_rows", "ratio_rows", "quarterly_rows"
-        ).write.mode("append").parquet(self.index_path)
+        reports.select(*_REPORTS.names).repartition("week_end").write.mode("append").partitionBy("week_end").parquet(self.reports_path)
 
     def read(self) -> DataFrame:
-        index = self._table(self.index_path, _INDEX_SCHEMA)
-        html = sinks.read_reports(self.spark, self.reports_path).withColumnRenamed("as_of", "week_end")
-        return index.join(html, "week_end").select("week_end", "weekly_rows", "ratio_rows", "quarterly_rows", "html")
+        return self._table(self.reports_path, _REPORTS).select("week_end", "weekly_rows", "ratio_rows", "quarterly_rows", "html")
 
 
 def weekly_report_stream(

@@ -1,12 +1,14 @@
 """Streams over small made-up review files that land late, twice or with another schema."""
 
 import datetime
+import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from revtally import schemas
-from revtally.streaming import batches
+from revtally.streaming import batches, figures
 from revtally.streaming import reviews as S
 
 
@@ -32,8 +34,45 @@ def test_files_out_of_order_are_all_kept(spark, scratch_dir):
         table = _ingest(spark, scratch_dir, "apart", max_files_per_trigger=1)
     together = _ingest(spark, scratch_dir, "together")
     assert sorted(r.review_id for r in table.collect()) == sorted(r.review_id for r in together.collect()) == [1, 2, 3, 4]
-    totals = S.quarter_points(table).collect()
-    assert [(r.reviews, r.points) for r in totals] == [(4, 8)]
+
+
+def _folder_times(path):
+    return {folder: max(os.stat(os.path.join(path, folder, f)).st_mtime_ns for f in os.listdir(os.path.join(path, folder)))
+            for folder in os.listdir(path) if "=" in folder}
+
+
+def test_a_late_file_changes_only_its_own_week(spark, scratch_dir):
+    for reviews in ([(1, 10), (2, 11)], [(3, 20), (1, 10)], [(4, 12)]):
+        before = _folder_times(f"{scratch_dir}/out/weeks/totals") if os.path.exists(f"{scratch_dir}/out") else {}
+        _land(spark, f"{scratch_dir}/src", *reviews)
+        query, keeper = figures.figures_stream(S.review_stream(spark, f"{scratch_dir}/src"), f"{scratch_dir}/out", f"{scratch_dir}/checkpoint")
+        query.awaitTermination()
+    after = _folder_times(f"{scratch_dir}/out/weeks/totals")
+    assert {f for f in after if after[f] != before.get(f)} == {"week_end=2024-01-15"}
+    assert {(r.week_end.day, r.reviews) for r in keeper.weeks().collect()} == {(15, 3), (22, 1)}
+    assert [(r.reviews, r.points) for r in keeper.quarter_points().collect()] == [(4, 8)]
+
+
+def test_a_replayed_batch_changes_nothing(spark, scratch_dir):
+    _land(spark, f"{scratch_dir}/one", (1, 10), (2, 11))
+    _land(spark, f"{scratch_dir}/two", (2, 11), (3, 12))
+    keeper = figures.FigureKeeper(spark, f"{scratch_dir}/out")
+    one, two = (spark.read.schema(schemas.REVIEWS).parquet(f"{scratch_dir}/{n}") for n in ("one", "two"))
+    late = two.withColumn("review_id", F.col("review_id") + 10).withColumn("logged_at", F.lit("2024-03-01 00:00:00").cast("timestamp_ntz"))
+    for number, batch in ((0, one), (1, two), (1, two), (2, late), (2, late), (3, late)):
+        keeper(batch, number)
+    assert [(r.week_end.day, r.reviews, r.points) for r in keeper.weeks().collect()] == [(15, 3, 6)]
+    assert sorted((r.review_id, r.days_late) for r in keeper.late_reviews().collect()) == [(12, 39), (13, 39)]
+
+
+def test_a_report_is_written_once(spark, scratch_dir):
+    _land(spark, f"{scratch_dir}/src", (1, 1), (2, 31))
+    batch = spark.read.schema(schemas.REVIEWS).parquet(f"{scratch_dir}/src")
+    writer = batches.WeeklyReportWriter(spark, spark.createDataFrame([], schemas.REVIEWERS), f"{scratch_dir}/out")
+    writer(batch, 0)
+    written = _folder_times(f"{scratch_dir}/out/reports")
+    writer(batch, 0)  # replayed after a stop
+    assert len(written) == 3 and _folder_times(f"{scratch_dir}/out/reports") == written
 
 
 def test_a_file_of_another_schema_stops_the_stream(spark, scratch_dir):
