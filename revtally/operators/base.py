@@ -176,9 +176,10 @@ def lookup_join(facts: DataFrame, dim: DataFrame, key: str, max_rows: int = BROA
         return facts.join(F.broadcast(dim), key, "left")
     hot = F.broadcast(hot_keys(facts, key))
     hot_dim = F.broadcast(dim.join(hot, key, "left_semi"))
-    hot_part = facts.join(hot, key, "left_semi").join(hot_dim, key, "left")
-    cold_part = facts.join(hot, key, "left_anti").join(dim, key, "left")
-    return hot_part.unionByName(cold_part)
+    keyed = facts.where(F.col(key).isNotNull())
+    hot_part = keyed.join(hot, key, "left_semi").join(hot_dim, key, "left")
+    cold_part = keyed.join(hot, key, "left_anti").join(dim, key, "left")
+    return hot_part.unionByName(cold_part).unionByName(facts.where(F.col(key).isNull()), allowMissingColumns=True)
 
 
 def reviewer_flags(reviewers: DataFrame) -> DataFrame:

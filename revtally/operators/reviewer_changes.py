@@ -37,6 +37,10 @@ STATE_SCHEMA = T.StructType(
 )
 
 
+BUCKETS = 64
+_MANIFEST_SCHEMA = T.StructType([T.StructField("bucket", T.IntegerType()), T.StructField("version", T.IntegerType())])
+
+
 def counted_changes(updates: DataFrame) -> DataFrame:
     """The last change per (reviewer_id, changed_at), by update_id."""
     return updates.groupBy("reviewer_id", "changed_at").agg(
@@ -113,33 +117,53 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
-def _versions(spark: SparkSession, state_path: str) -> list[int]:
-    """The complete versions of the table at ``state_path``, oldest first."""
-    if not _path_exists(spark, state_path):
-        return []
-    path = spark._jvm.org.apache.hadoop.fs.Path(state_path)
-    folders = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
-    names = [f.getPath().getName() for f in folders]
-    return sorted(int(n[1:]) for n in names if n[:1] == "v" and _path_exists(spark, f"{state_path}/{n}/_SUCCESS"))
+def _manifest(spark: SparkSession, state_path: str) -> tuple[int, dict[int, int]]:
+    """Number of the newest complete manifest (0 if there is none) and the version of each bucket."""
+    folder = f"{state_path}/manifests"
+    if not _path_exists(spark, folder):
+        return 0, {}
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    names = [f.getPath().getName() for f in path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)]
+    complete = [int(n[1:]) for n in names if n[:1] == "v" and _path_exists(spark, f"{folder}/{n}/_SUCCESS")]
+    if not complete:
+        return 0, {}
+    # one row per bucket
+    return max(complete), {r.bucket: r.version for r in spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{folder}/v{max(complete)}").collect()}
+
+
+def _read_buckets(spark: SparkSession, state_path: str, held: dict[int, int]) -> DataFrame:
+    folders = [f"{state_path}/data/version={version}/bucket={bucket}" for bucket, version in held.items()]
+    return spark.read.schema(STATE_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], STATE_SCHEMA)
 
 
 def apply_changes_in_place(spark: SparkSession, state_path: str, updates: DataFrame, reviewers: DataFrame | None = None) -> None:
     """Merge ``updates`` into the merge-state table at ``state_path``, creating it from
-    ``reviewers`` the first time.  Each merge writes a new version beside the last one and
-    readers take the newest complete version, so a stop at any point loses nothing."""
-    versions = _versions(spark, state_path)
-    if versions:
-        state = spark.read.schema(STATE_SCHEMA).parquet(f"{state_path}/v{versions[-1]}")
-    elif reviewers is not None:
-        state = initial_state(reviewers)
+    ``reviewers`` the first time.
+
+    Reviewers are dealt into buckets by a hash of their id.  A merge reads and writes only the
+    buckets that its changes touch, in a version of its own.  A manifest then names the version of
+    every bucket, and readers follow the newest complete one, so a stop at any point loses
+    nothing.  Versions that no manifest in use names can be left to the folder's retention."""
+    latest, held = _manifest(spark, state_path)
+    bucket = F.pmod(F.xxhash64("reviewer_id"), F.lit(BUCKETS)).cast("int")
+    if latest:
+        touched = [r[0] for r in updates.select(bucket).distinct().collect()]  # at most BUCKETS numbers
+        if not touched:
+            return
+        state = _read_buckets(spark, state_path, {b: held[b] for b in touched if b in held})
     else:
-        state = spark.createDataFrame([], STATE_SCHEMA)
-    following = versions[-1] + 1 if versions else 1
-    merge_changes(state, updates).write.mode("overwrite").parquet(f"{state_path}/v{following}")
+        state = initial_state(reviewers) if reviewers is not None else spark.createDataFrame([], STATE_SCHEMA)
+    version, data = latest + 1, f"{state_path}/data/version={latest + 1}"
+    merged = merge_changes(state, updates).withColumn("bucket", bucket)
+    merged.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(data)
+    written = spark.read.schema("bucket int").parquet(data).distinct().collect()
+    held |= {r.bucket: version for r in written}
+    manifest = spark.createDataFrame(list(held.items()), _MANIFEST_SCHEMA).coalesce(1)
+    manifest.write.mode("overwrite").parquet(f"{state_path}/manifests/v{version}")
 
 
 def read_reviewer_table(spark: SparkSession, state_path: str) -> DataFrame:
-    return state_to_reviewers(spark.read.schema(STATE_SCHEMA).parquet(f"{state_path}/v{_versions(spark, state_path)[-1]}"))
+    return state_to_reviewers(_read_buckets(spark, state_path, _manifest(spark, state_path)[1]))
 
 
 def reviewer_history(reviewers: DataFrame, updates: DataFrame) -> DataFrame:
@@ -194,9 +218,11 @@ def flags_at_review_time(reviews: DataFrame, history: DataFrame) -> DataFrame:
 
     hot = F.broadcast(base.hot_keys(r, "reviewer_id"))
     hot_versions = F.broadcast(v.join(hot.withColumnRenamed("reviewer_id", "v_reviewer_id"), "v_reviewer_id", "left_semi"))
-    hot_part = joined(r.join(hot, "reviewer_id", "left_semi"), hot_versions)
-    cold_part = joined(r.join(hot, "reviewer_id", "left_anti"), v)
-    return hot_part.unionByName(cold_part)
+    known = r.where(F.col("reviewer_id").isNotNull())
+    hot_part = joined(known.join(hot, "reviewer_id", "left_semi"), hot_versions)
+    cold_part = joined(known.join(hot, "reviewer_id", "left_anti"), v)
+    # reviews without a reviewer match nothing; in the shuffle they would all meet in one task
+    return hot_part.unionByName(cold_part).unionByName(r.where(F.col("reviewer_id").isNull()), allowMissingColumns=True)
 
 
 def point_in_time_volunteer_ratio(

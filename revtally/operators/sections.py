@@ -114,16 +114,22 @@ def risk_profile(rollup: DataFrame, reviewers: DataFrame, report_dates: DataFram
     return risk_profile_from(grouped_week_totals(rollup, reviewers, report_dates), report_dates)
 
 
+def quarter_facts(rollup: DataFrame, reviewers: DataFrame, report_dates: DataFrame) -> DataFrame:
+    """Totals per reviewer of every quarter that holds a report date, each quarter once."""
+    quarters = report_dates.select(P.quarter_start("as_of").alias("quarter_start")).distinct()
+    known = rollup.where(F.col("reviewer_id").isNotNull()).withColumn("quarter_start", P.quarter_start("review_day"))
+    totals = base.rollup_totals(known.join(base.broadcast_if_small(quarters), "quarter_start"), "quarter_start", "reviewer_id")
+    return totals.join(reviewers.select("reviewer_id", "name"), "reviewer_id", "left")
+
+
+def for_each_date(quarterly: DataFrame, report_dates: DataFrame) -> DataFrame:
+    """Rows of a quarter (by ``quarter_start``) repeated for each report date in it."""
+    dates = report_dates.select("as_of", P.quarter_start("as_of").alias("quarter_start"))
+    return quarterly.join(base.broadcast_if_small(dates), "quarter_start").drop("quarter_start")
+
+
 def quarterly_facts(rollup: DataFrame, reviewers: DataFrame, report_dates: DataFrame) -> DataFrame:
-    # Every report date of a quarter shares the same totals: aggregate once per
-    # (quarter, reviewer), then attach the report dates.
-    q = base.rollup_totals(
-        rollup.where(F.col("reviewer_id").isNotNull()).withColumn("quarter_start", P.quarter_start("review_day")),
-        "quarter_start",
-        "reviewer_id",
-    )
-    dates = base.broadcast_if_small(report_dates.select("as_of", P.quarter_start("as_of").alias("quarter_start")))
-    return q.join(dates, "quarter_start").join(reviewers.select("reviewer_id", "name"), "reviewer_id", "left")
+    return for_each_date(quarter_facts(rollup, reviewers, report_dates), report_dates)
 
 
 def quarterly_contributions(rollup: DataFrame, reviewers: DataFrame, report_dates: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from revtally import schemas
 from revtally.operators import audits, base, reviewer_changes, sections
 from revtally.plans import jobs
 from revtally.sources.tables import load_table
@@ -153,6 +154,20 @@ def test_upsert_batches_in_any_order_and_replayed(spark, scratch_dir):
     assert got == want == batch
 
 
+def test_a_small_batch_rewrites_only_its_buckets(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "table")
+    reviewers = spark.createDataFrame([(i, f"n{i}", None, None, TS(2020, 1, 1)) for i in range(500)], schemas.REVIEWERS)
+    change = spark.createDataFrame([(1, 7, "upsert", "renamed", True, TS(2024, 1, 1))], schemas.REVIEWER_UPDATES)
+    reviewer_changes.apply_changes_in_place(spark, path, change.limit(0), reviewers)
+    reviewer_changes.apply_changes_in_place(spark, path, change)
+    written = [len([b for b in os.listdir(os.path.join(path, "data", f"version={v}")) if "=" in b]) for v in (1, 2)]
+    assert written == [reviewer_changes.BUCKETS, 1]
+    # a merge that stopped before its manifest: its files are never read
+    spark.createDataFrame([], reviewer_changes.STATE_SCHEMA).write.parquet(os.path.join(path, "data", "version=3", "bucket=0"))
+    table = reviewer_changes.read_reviewer_table(spark, path)
+    assert table.count() == 500 and [r.name for r in table.where("reviewer_id = 7").collect()] == ["renamed"]
+
+
 def test_history_rerun_leaves_table_unchanged(spark, tables_root, scratch_dir):
     tables_dir = os.path.join(tables_root, "odd")
     out = os.path.join(scratch_dir, "history")
