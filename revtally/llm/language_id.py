@@ -112,9 +112,13 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
     known = labelled.select(F.col(f"`{text_col}`").alias("text"), F.col(f"`{lang_col}`").alias("lang")).filter(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     # Each language's texts with the smallest hashes, copies counted once: the same if a task runs again.
+    # Only about twice as many as needed are put in order.
     digest = known.select("lang", F.xxhash64("text").alias("hash")).distinct()
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    sample = saved(digest.withColumn("place", place).filter(F.col("place") <= sample_per_language), "language-sample")
+    sizes = digest.groupBy("lang").agg((2_000_000 * sample_per_language / F.count("*")).alias("millionths"))
+    smallest = F.pmod(F.floor(F.col("hash") / (1 << 20)), F.lit(1_000_000))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(smallest, "hash"))
+    few = digest.join(broadcast_if_small(sizes), "lang").filter(smallest <= F.col("millionths"))
+    sample = saved(few.select("lang", "hash", place.alias("place")).filter(F.col("place") <= sample_per_language), "language-sample")
     languages = [r.lang for r in sample.select("lang").distinct().collect()]
     if not languages:
         return LanguageModel()
