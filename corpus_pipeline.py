@@ -21,11 +21,13 @@ from revtally.llm.tables import read_table, saved
 
 
 def language_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without a language: those with no text or no letter in it."""
+    """Drops documents without a language, those with no text or no letter in it, and gives the
+    others the predicted language where theirs is missing."""
     model = fit_language_model(docs)
     if not model.families:  # no document has both a language and a letter: nothing to learn from
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    return identify_languages(docs, model).filter(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
+    found = identify_languages(docs, model).filter(F.col("lang_pred") != UNDETERMINED)
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,13 +39,16 @@ def repeated_passage_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Takes passages that occur more than once out of the texts; other texts stay as they are."""
     kept = remove_repeated_passages(docs)
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    columns = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
+    columns = {"text": text}
+    if "n_chars" in docs.columns:
+        columns["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
     return kept.select(*[columns.get(c, F.col(c)).alias(c) for c in docs.columns])
 
 
 def mixing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replicates documents so that small sources weigh more, and shuffles them."""
-    return mix_sources(docs).select(docs.columns)
+    own = "copy of the document"  # mixing numbers the copies in a column of the name "copy"
+    return mix_sources(docs.withColumnRenamed("copy", own)).drop("copy").withColumnRenamed(own, "copy").select(docs.columns)
 
 
 def encoding_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
