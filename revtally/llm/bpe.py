@@ -34,7 +34,9 @@ WORDS = re.compile(rb"\s*\S+|\s+")
 # One in so many word ends is a chunk end.
 WORDS_PER_CHUNK = 128
 # Entries of a task's tables; a full one is emptied and fills again with what is in use.
-CHUNKS_KEPT, WORDS_KEPT = 20_000, 500_000
+CHUNKS_KEPT, WORDS_KEPT = 20_000, 200_000
+# Words or chunks whose encodings, which take far more memory than their ids, are held at a time.
+AT_ONCE = 10_000
 # Bytes of text in one batch of results, unless a single document is longer.
 BATCH_BYTES = 4_000_000
 
@@ -67,6 +69,9 @@ class ChunkEncoder:
         self.glue = twice[len(once): -len(once)] if once else ""
 
     def _ids(self, texts: list[bytes]) -> list[bytes]:
+        return [ids for at in range(0, len(texts), AT_ONCE) for ids in self._few_ids(texts[at: at + AT_ONCE])]
+
+    def _few_ids(self, texts: list[bytes]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
         ids = [e.ids for e in encoded]
         ends = np.cumsum([len(i) * 4 for i in ids]).tolist()
