@@ -34,11 +34,11 @@ WORDS = re.compile(rb"\s*\S+|\s+")
 # One in so many word ends is a chunk end.
 WORDS_PER_CHUNK = 128
 # Entries of a task's tables; a full one is emptied and fills again with what is in use.
-CHUNKS_KEPT, WORDS_KEPT = 20_000, 200_000
+CHUNKS_KEPT, WORDS_KEPT = 20_000, 500_000
 # Words or chunks whose encodings, which take far more memory than their ids, are held at a time.
 AT_ONCE = 10_000
 # Bytes of text in one batch of results, unless a single document is longer.
-BATCH_BYTES = 4_000_000
+BATCH_BYTES = 1_000_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
