@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revtally import schemas
-from revtally.operators import activity, approx, audits, base, decisions, models, periods, review_queue, reviewer_changes, rollup_table, sections
-from revtally.plans import backfill, digest, render, report_diff
+from revtally.operators import activity, approx, audits, base, decisions, models, periods, retention, review_queue, reviewer_changes, rollup_table, sections
+from revtally.plans import backfill, digest, render, report_diff, sql_report
 from revtally.session import reliable_checkpoint, work_path
 from revtally.sources import ingest, sinks
 from revtally.sources.tables import load_table, table_path
@@ -180,6 +180,19 @@ def reviewer_digest_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return digest.read_digests(spark, path)
 
 
+def sql_report_job(
+    spark: SparkSession, tables_dir: str, report: list[sql_report.SqlSection] | None = None, title: str = "Review Channels", out_dir: str | None = None
+) -> DataFrame:
+    """A report of the given sections (by default the library's own on channels) for every report
+    date: one file per date in ``out_dir``, by default a fresh folder under the checkpoint folder.
+    Returns the sections.  All statements have run before the first file is written."""
+    views = {name: load_table(spark, tables_dir, name, strict=True) for name in ("reviews", "reviewers", "report_dates")}
+    report = sql_report.channel_sections() if report is None else report
+    found = reliable_checkpoint(sql_report.sections_html(spark, report, views, views["report_dates"]))
+    sinks.write_reports(sql_report.documents(found, title), out_dir or work_path(spark, "sql-report"))
+    return found
+
+
 # Audits, activity and estimates.
 
 
@@ -331,5 +344,9 @@ def reviewer_activity_anomaly_job(spark: SparkSession, tables_dir: str) -> DataF
     return models.reviewer_activity_anomaly(base.daily_rollup(_reported(spark, tables_dir, 7 * models.HISTORY_WEEKS)), _t(spark, tables_dir, "report_dates"))
 
 
+def reviewer_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retention.reviewer_retention(_t(spark, tables_dir, "reviews"), _t(spark, tables_dir, "reviewers"))
+
+
 def reviewer_quarter_leaderboard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.reviewer_quarter_leaderboard(_rollup(spark, tables_dir), _t(spark, tables_dir, "reviewers"))

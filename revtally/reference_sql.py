@@ -46,9 +46,10 @@ LOCATIONS = {
             "review_queue_backlog",
             "review_worklist",
             "overturned_approvals",
+            "reviewer_retention",
         )
     },
-    **{name: "revtally.plans" for name in ("report_section_rows", "html_table", "html_section", "sql_file_query", "weekly_report_diff")},
+    **{name: "revtally.plans" for name in ("report_section_rows", "html_table", "html_section", "sql_file_query", "sql_report", "weekly_report_diff")},
     **{name: "revtally.sources" for name in ("review_ingest", "review_incremental_append")},
 }
 
