@@ -33,10 +33,12 @@ from revtally.llm.tables import packed_rows, read_table, unpacked_rows
 WORDS = re.compile(rb"\s*\S+|\s+")
 # One in so many word ends is a chunk end.
 WORDS_PER_CHUNK = 128
-# Entries of a task's tables; a full one is emptied and fills again with what is in use.
-CHUNKS_KEPT, WORDS_KEPT = 20_000, 500_000
-# Words or chunks whose encodings, which take far more memory than their ids, are held at a time.
-AT_ONCE = 10_000
+# Bytes in a task's tables, with those that each entry takes besides its content; a full table is
+# emptied and fills again with what is in use.  Text without white space makes very long words.
+CHUNK_BYTES_KEPT, WORD_BYTES_KEPT, ENTRY_BYTES = 40_000_000, 80_000_000, 200
+# Bytes of words or chunks whose encodings, which take far more memory than their ids, are held at a
+# time; each counts at least ``SHORTEST`` bytes.
+BYTES_AT_ONCE, SHORTEST = 400_000, 40
 # Bytes of text in one batch of results, unless a single document is longer.
 BATCH_BYTES = 1_000_000
 
@@ -63,13 +65,16 @@ class ChunkEncoder:
         self.tokenizer = tokenizer
         self.chunks: dict[bytes, tuple[bytes, str]] = {}  # token ids, 32 bits each, and decoded text
         self.words: dict[bytes, bytes] = {}  # token ids
+        self.chunk_bytes = self.word_bytes = 0
         one = self._ids([b"a"])
         once, twice = self._decoded(one)[0], self._decoded([one[0] * 2])[0]
         # What the decoder puts between two words: a space or nothing.
         self.glue = twice[len(once): -len(once)] if once else ""
 
     def _ids(self, texts: list[bytes]) -> list[bytes]:
-        return [ids for at in range(0, len(texts), AT_ONCE) for ids in self._few_ids(texts[at: at + AT_ONCE])]
+        sizes = np.cumsum([max(SHORTEST, len(t)) for t in texts])
+        cuts = [0, *(np.flatnonzero(np.diff(sizes // BYTES_AT_ONCE)) + 1).tolist(), len(texts)]
+        return [ids for at, to in zip(cuts, cuts[1:]) for ids in self._few_ids(texts[at:to])]
 
     def _few_ids(self, texts: list[bytes]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
@@ -83,18 +88,24 @@ class ChunkEncoder:
 
     def _learn(self, chunks: list[bytes], joins: set[bytes]) -> None:
         """Encodes new chunks, and the two words at each join, from words that are known or new."""
-        if len(self.words) > WORDS_KEPT:
+        if self.word_bytes > WORD_BYTES_KEPT:
             self.words.clear()
+            self.word_bytes = 0
         words = [WORDS.findall(c) for c in chunks]
         new = list(joins.union(*words).difference(self.words))
-        self.words.update(zip(new, self._ids(new)))
+        ids = self._ids(new)
+        self.words.update(zip(new, ids))
+        self.word_bytes += ENTRY_BYTES * len(new) + sum(map(len, new)) + sum(map(len, ids))
         ids = [b"".join(map(self.words.__getitem__, some)) for some in words]
-        self.chunks.update(zip(chunks, zip(ids, self._decoded(ids))))
+        decoded = self._decoded(ids)
+        self.chunks.update(zip(chunks, zip(ids, decoded)))
+        self.chunk_bytes += sum(ENTRY_BYTES + len(c) + len(i) + len(d) for c, i, d in zip(chunks, ids, decoded))
 
     def run(self, texts: list[str]) -> list[tuple[bytes, str]]:
         """Token ids (32 bits each) and decoded text of each text."""
-        if len(self.chunks) > CHUNKS_KEPT:
+        if self.chunk_bytes > CHUNK_BYTES_KEPT:
             self.chunks.clear()
+            self.chunk_bytes = 0
         cut = [content_chunks(t.encode()) for t in texts]
         joins = [[_last_word(a) + WORDS.match(b)[0] for a, b in zip(chunks, chunks[1:])] for chunks in cut]
         new = {c for chunks in cut for c in chunks}.difference(self.chunks)
@@ -156,6 +167,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, text_col: str = "text
             yield pa.RecordBatch.from_arrays(
                 [batch["row"], batch["text"], id_arrays(ids), pa.array(decoded, pa.string())],
                 ["row", "text", "token_ids", "decoded"])
+        pa.default_memory_pool().release_unused()  # the process goes on to other tasks
 
     rows = packed_rows(docs, text_col)
     schema = T.StructType([*rows.schema, T.StructField("token_ids", T.ArrayType(T.IntegerType())),
