@@ -22,7 +22,15 @@ from pyspark.sql import functions as F
 from revtally.functions import labels
 from revtally.functions import periods as P
 from revtally.operators import base
-from revtally.session import reliable_checkpoint
+from revtally.session import work_path
+
+
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet below the shared checkpoint folder and read back, for tables that are read many times."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
 
 # Risk category model.
 
@@ -92,7 +100,8 @@ def _pipeline(seed: int) -> Pipeline:
         inputCols=[f"{c}_idx" for c in ("channel", "action_code", "addon_type", "addon_status")] + _numeric_features(),
         outputCol="features",
     )
-    forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=40, maxDepth=10, seed=seed)
+    # with cached node ids a row does not go through each tree from its root again at every level
+    forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=40, maxDepth=10, seed=seed, cacheNodeIds=True)
     return Pipeline(stages=[*indexers, label, assembler, forest])
 
 
@@ -104,10 +113,12 @@ def train_risk_model(reviews: DataFrame, addons: DataFrame, model_dir: str, seed
     scored = rows.where(F.col("risk").isNotNull()).withColumn("label_category", labels.risk_category("risk"))
     # the split is drawn from a materialized table, so its two parts are disjoint and
     # cover every scored review even if a stage is recomputed
-    scored = reliable_checkpoint(scored)
+    scored = _stored(scored, "scored-reviews")
     train, held_out = scored.randomSplit([1 - HOLD_OUT_SHARE, HOLD_OUT_SHARE], seed=seed)
-    by_addon, by_version = _encodings(train)
-    model = _pipeline(seed).fit(_feature_table(train, by_addon, by_version, training=True))
+    by_addon, by_version = (_stored(e, "risk-encoding") for e in _encodings(train))
+    # every indexer and the forest read the features again
+    features = _stored(_feature_table(train, by_addon, by_version, training=True), "risk-features")
+    model = _pipeline(seed).fit(features)
     scored_out = model.transform(_feature_table(held_out, by_addon, by_version))
     accuracy = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName="accuracy").evaluate(
         scored_out

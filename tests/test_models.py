@@ -27,6 +27,24 @@ def test_risk_model_beats_majority_share_on_held_out(spark, tables_root, scale,
     assert os.path.isdir(os.path.join(scratch_dir, "pipeline"))
 
 
+def test_features_are_joined_once(spark, tables_root, scratch_dir, monkeypatch):
+    """Indexers and forest read the features many times, so they get a stored table and no joins."""
+    plans, make = [], models._pipeline
+
+    class Watched:
+        def __init__(self, seed):
+            self.pipeline = make(seed)
+
+        def fit(self, features):
+            plans.append(features._jdf.queryExecution().executedPlan().toString())
+            return self.pipeline.fit(features)
+
+    monkeypatch.setattr(models, "_pipeline", Watched)
+    tables_dir = os.path.join(tables_root, "sf0.001")
+    models.train_risk_model(load_table(spark, tables_dir, "reviews"), load_table(spark, tables_dir, "addons"), scratch_dir)
+    assert len(plans) == 1 and "Join" not in plans[0] and "Exchange" not in plans[0]
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_forecast_beats_repeating_last_week(spark, tables_root, scale):
     tables_dir = os.path.join(tables_root, scale)
