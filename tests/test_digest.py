@@ -51,6 +51,15 @@ def test_stored_text_is_escaped_and_in_order(spark):
     assert r.html.index("first") < r.html.index(">2<") < r.html.index("&lt;b&gt;")
 
 
+def test_reviews_travel_three_times(spark):
+    """To their copies, to their reviewer's day and to the week; styles are added after that."""
+    dates = spark.createDataFrame([(dt.date(2024, 1, 8),)], schemas.REPORT_DATES)
+    messages = digest.reviewer_digests(*made_up(spark, [(1, 9, "x")]), dates)
+    plan = messages._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 3
+    assert re.search(r'<tr style="[^"]+"><td style="[^"]+">2024-01-03</td><td style="[^"]+">', messages.first().html)
+
+
 def test_a_rerun_replaces_the_messages_of_its_dates(spark, scratch_dir):
     path = os.path.join(scratch_dir, "digests")
     one, both = ([(dt.date(2024, 1, d),) for d in days] for days in ([8], [8, 9]))
