@@ -36,6 +36,30 @@ def test_files_out_of_order_are_all_kept(spark, scratch_dir):
     assert sorted(r.review_id for r in table.collect()) == sorted(r.review_id for r in together.collect()) == [1, 2, 3, 4]
 
 
+def test_repeats_are_found_on_busy_days(spark, scratch_dir, monkeypatch):
+    """A day whose reviews are dealt over several tasks."""
+    monkeypatch.setattr(batches, "ROWS_PER_FILE", 10)
+    for ids in (range(40), range(20, 60)):
+        _land(spark, f"{scratch_dir}/src", *[(i, 10) for i in ids], *[(i, 10) for i in ids])
+        table = _ingest(spark, scratch_dir, "table")
+    assert sorted(r.review_id for r in table.collect()) == list(range(60))
+
+
+def test_a_batch_is_shuffled_once(spark, scratch_dir, monkeypatch):
+    """Repeats are found where the rows are written from."""
+    plans, write = [], batches._write_folders
+
+    def watched(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, *args)
+
+    monkeypatch.setattr(batches, "_write_folders", watched)
+    for review in ((1, 10), (2, 10)):
+        _land(spark, f"{scratch_dir}/src", review)
+        _ingest(spark, scratch_dir, "table")
+    assert len(plans) == 2 and all(p.count("Exchange") == 1 for p in plans)
+
+
 def _folder_times(path):
     return {folder: max(os.stat(os.path.join(path, folder, f)).st_mtime_ns for f in os.listdir(os.path.join(path, folder)))
             for folder in os.listdir(path) if "=" in folder}
