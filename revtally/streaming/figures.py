@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from revtally.operators import base
+from revtally.session import reliable_checkpoint
 from revtally.streaming import reviews as S
 from revtally.streaming.batches import merge_new_reviews, replace_folders
 
@@ -40,7 +41,8 @@ class FigureKeeper:
         return os.path.join(self.out_dir, *names)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        new = merge_new_reviews(self.spark, batch, batch_id, self._path("reviews"))
+        # read several times below, and the table holds them in many small files
+        new = reliable_checkpoint(merge_new_reviews(self.spark, batch, batch_id, self._path("reviews")))
         number = F.lit(batch_id).cast("long")
         replace_folders(S.late_reviews(new).withColumn("batch", number), self._path("late"), "batch")
         for name, sums, period, *keys in (
