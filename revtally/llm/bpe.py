@@ -15,6 +15,7 @@ ASCII, such as a no-break space.  Null texts have no tokens and decode to an emp
 
 from __future__ import annotations
 
+import ctypes
 import os
 import re
 from collections.abc import Iterator
@@ -144,6 +145,14 @@ def text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield batch.slice(at, to - at)
 
 
+def give_memory_back() -> None:
+    """Returns freed memory to the system, which allocators otherwise keep for later."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only in the GNU C library
+    if trim:
+        trim(0)
+
+
 def id_arrays(encoded: list[bytes]) -> pa.Array:
     offsets = np.concatenate([[0], np.cumsum([len(e) // 4 for e in encoded])])
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
@@ -155,7 +164,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, text_col: str = "text
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
 
-    def run(batches):
+    def encoded(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
@@ -167,7 +176,10 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, text_col: str = "text
             yield pa.RecordBatch.from_arrays(
                 [batch["row"], batch["text"], id_arrays(ids), pa.array(decoded, pa.string())],
                 ["row", "text", "token_ids", "decoded"])
-        pa.default_memory_pool().release_unused()  # the process goes on to other tasks
+
+    def run(batches):
+        yield from encoded(batches)
+        give_memory_back()  # the encoder is gone by now, and the process goes on to other tasks
 
     rows = packed_rows(docs, text_col)
     schema = T.StructType([*rows.schema, T.StructField("token_ids", T.ArrayType(T.IntegerType())),
