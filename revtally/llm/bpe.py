@@ -3,7 +3,9 @@
 A text is cut into chunks where a rolling hash of the bytes before a white space says so, so
 documents that share a passage share its chunks, and a chunk met before in a task is not
 encoded again.  A new chunk is put together from its words, each with the white space before
-it, and only words not met before go to the tokenizer.  A chunk ends at white space, but that
+it, and only words not met before go to the tokenizer.  Words are cut before marks that the
+tokenizer separates from letters, so a word is the same one whatever mark follows it.  A chunk
+ends at white space, but that
 alone does not make a join exact.  So the words on both sides of each join are encoded
 together; where that does not agree with the end of one chunk and the start of the next, the
 two are merged and encoded as one, join after join, until it does.
@@ -18,6 +20,7 @@ from __future__ import annotations
 import ctypes
 import os
 import re
+import string
 from collections.abc import Iterator
 from itertools import chain
 
@@ -47,6 +50,14 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
+def word_parts(marks: str) -> re.Pattern[bytes]:
+    """Finds words as ``WORDS`` does, but cut wherever one of the marks follows an ASCII letter."""
+    if not marks:
+        return WORDS
+    mark, other = f"[{re.escape(marks)}]", rf"[^\s{re.escape(marks)}]"
+    return re.compile(rf"(?!\Z)\s*{mark}*+{other}*+(?:(?<![A-Za-z]){mark}++{other}*+)*+".encode())
+
+
 def content_chunks(data: bytes) -> list[bytes]:
     """The UTF-8 text in pieces that depend on nearby characters only."""
     b = np.frombuffer(data, np.uint8)
@@ -64,6 +75,7 @@ class ChunkEncoder:
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
+        self.parts = word_parts("".join(m for m in string.punctuation if self._separates(m)))
         self.chunks: dict[bytes, tuple[bytes, str]] = {}  # token ids, 32 bits each, and decoded text
         self.words: dict[bytes, bytes] = {}  # token ids
         self.chunk_bytes = self.word_bytes = 0
@@ -72,8 +84,19 @@ class ChunkEncoder:
         # What the decoder puts between two words: a space or nothing.
         self.glue = twice[len(once): -len(once)] if once else ""
 
+    def _separates(self, mark: str) -> bool:
+        """Whether the tokenizer always begins a new token at this mark after a letter."""
+        before = self.tokenizer.pre_tokenizer
+        if before is None or any(re.search("[A-Za-z]" + re.escape(mark), t.content) for t in self.tokenizer.get_added_tokens_decoder().values()):
+            return False
+        for rest in (mark, f"{mark}a", f"{mark}1", mark * 2):
+            whole, letter, other = self._ids([f" a{rest}".encode(), b" a", rest.encode()])
+            if whole != letter + other or all(start != 1 for _, (start, _) in before.pre_tokenize_str(f"a{rest}")):
+                return False
+        return True
+
     def _ids(self, texts: list[bytes]) -> list[bytes]:
-        sizes = np.cumsum([max(SHORTEST, len(t)) for t in texts])
+        sizes = np.cumsum(np.maximum(SHORTEST, np.fromiter(map(len, texts), np.int64, len(texts))))
         cuts = [0, *(np.flatnonzero(np.diff(sizes // BYTES_AT_ONCE)) + 1).tolist(), len(texts)]
         return [ids for at, to in zip(cuts, cuts[1:]) for ids in self._few_ids(texts[at:to])]
 
@@ -92,7 +115,7 @@ class ChunkEncoder:
         if self.word_bytes > WORD_BYTES_KEPT:
             self.words.clear()
             self.word_bytes = 0
-        words = [WORDS.findall(c) for c in chunks]
+        words = [self.parts.findall(c) for c in chunks]
         new = list(joins.union(*words).difference(self.words))
         ids = self._ids(new)
         self.words.update(zip(new, ids))

@@ -11,7 +11,7 @@ from itertools import product
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers, trainers
 
 from revtally.llm.approximation_files import top_products
 from revtally.llm.bpe import ChunkEncoder, encode_documents
@@ -105,6 +105,22 @@ def test_chunks_and_words_used_again_give_the_tokenizers_ids():
         assert decoded == tokenizer.decode(expected, skip_special_tokens=False)
 
 
+def test_a_word_is_encoded_once_whatever_mark_follows_it():
+    encoder = ChunkEncoder(Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+    encoder.run(["one word, two (words)."])
+    known = set(encoder.words)
+    encoder.run(["one word. two word, two word!"])
+    assert set(encoder.words) - known == {b".", b"!"}
+
+
+def test_words_stay_whole_for_tokenizers_that_join_marks_to_them():
+    tokenizer = Tokenizer(models.BPE())
+    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    tokenizer.train_from_iterator(["a on, on, no. no. a"] * 3, trainers.BpeTrainer(show_progress=False))
+    text = "no, on. on, a no."
+    assert np.frombuffer(ChunkEncoder(tokenizer).run([text])[0][0], np.uint32).tolist() == tokenizer.encode(text).ids
+
+
 def test_encoding_is_the_tokenizers(spark):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(file)
