@@ -17,7 +17,6 @@ ASCII, such as a no-break space.  Null texts have no tokens and decode to an emp
 
 from __future__ import annotations
 
-import ctypes
 import os
 import re
 import string
@@ -26,12 +25,13 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from revtally.llm.tables import packed_rows, read_table, unpacked_rows
+from revtally.llm.tables import give_memory_back, packed_rows, read_table, unpacked_rows
 
 # Words with the ASCII white space before them; white space at the end stands alone.
 WORDS = re.compile(rb"\s*\S+|\s+")
@@ -161,21 +161,13 @@ def _last_word(chunk: bytes) -> bytes:
 def text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Slices of the batches that hold about ``BATCH_BYTES`` of text each."""
     for batch in batches:
-        sizes = np.cumsum([0 if t is None else len(t) for t in batch["text"].to_pylist()])
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False))
         cuts = (np.flatnonzero(np.diff(sizes // BATCH_BYTES)) + 1).tolist()
         for at, to in zip([0, *cuts], [*cuts, batch.num_rows]):
             if to > at:
                 yield batch.slice(at, to - at)
 
 
-def give_memory_back() -> None:
-    """Returns freed memory to the system, which allocators otherwise keep for later."""
-    pa.default_memory_pool().release_unused()
-    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only in the GNU C library
-    if trim:
-        trim(0)
-
-
 def id_arrays(encoded: list[bytes]) -> pa.Array:
     offsets = np.concatenate([[0], np.cumsum([len(e) // 4 for e in encoded])])
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), np.int32)))

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from revtally.llm.tables import read_table, saved
+from revtally.llm.tables import give_memory_back, read_table, saved
 from revtally.operators.base import broadcast_if_small
 
 UNDETERMINED = "und"
@@ -46,8 +46,8 @@ def has_letter(text: str | None) -> bool:
     return text is not None and any(map(str.isalpha, text))
 
 
-def text_features(text: str) -> np.ndarray:
-    """Square roots of the relative frequencies of hashed character pairs and triples."""
+def text_counts(text: str) -> np.ndarray:
+    """How often each hashed character pair or triple occurs."""
     counts = np.zeros(FEATURES)
     for at in range(0, len(text), STEP):
         piece = f" {text[at: at + STEP + 2]} ".lower()
@@ -56,9 +56,24 @@ def text_features(text: str) -> np.ndarray:
         triples = pairs[:-1] * np.uint32(3) + c[2:] * np.uint32(0xC2B2AE3D)
         for grams in (pairs, triples):
             counts += np.bincount((grams ^ (grams >> np.uint32(15))) * np.uint32(0x2C1B3C6D) >> np.uint32(21), minlength=FEATURES)
+    return counts
+
+
+def relative(counts: np.ndarray) -> np.ndarray:
+    """The features of a text: square roots of the relative frequencies."""
     return np.sqrt(counts / max(1.0, counts.sum()))
 
 
+def packed_counts(text: str) -> bytes:
+    """The counts of a text as integers of the smallest size that holds them."""
+    counts = text_counts(text)
+    return counts.astype(np.min_scalar_type(int(counts.max()))).tobytes()
+
+
+def unpacked_counts(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, f"u{len(packed) // FEATURES}").astype(float)
+
+
 def _chance(margin):
     return 1 / (1 + np.exp(-np.clip(4 * margin, -50, 50)))
 
@@ -73,7 +88,7 @@ class LanguageModel:
     def predict(self, text: str | None) -> tuple[str, float]:
         if not self.families or not has_letter(text):
             return UNDETERMINED, 0.0
-        x = np.append(text_features(text), 1.0)
+        x = np.append(relative(text_counts(text)), 1.0)
         family, score = 0, 1.0
         if self.family_weights is not None:
             odds = _chance(self.family_weights @ x)
@@ -92,9 +107,12 @@ class LanguageModel:
 
 
 def fit_linear_svm(x: np.ndarray, positive: np.ndarray, penalty: float = 20.0, epochs: int = 20) -> np.ndarray:
-    """Weights and bias of a linear support vector machine, by dual coordinate descent."""
-    x, y = np.column_stack([x, np.ones(len(x))]), np.where(positive, 1.0, -1.0)
-    diagonal = (x * x).sum(axis=1) + 0.5 / penalty
+    """Weights of a linear support vector machine, by dual coordinate descent.
+
+    The last column of ``x`` holds ones, so the last weight is the bias.
+    """
+    y = np.where(positive, 1.0, -1.0)
+    diagonal = np.array([(row * row).sum() for row in x]) + 0.5 / penalty
     weights, alpha, random = np.zeros(x.shape[1]), np.zeros(len(x)), np.random.default_rng(0)
     for _ in range(epochs):
         for i in random.permutation(len(x)):
@@ -130,9 +148,9 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
     if len(languages) == 1:
         return model
 
-    @F.pandas_udf("array<double>")
-    def features(texts: pd.Series) -> pd.Series:
-        return texts.map(text_features)
+    @F.pandas_udf("binary")
+    def counts(texts: pd.Series) -> pd.Series:
+        return texts.map(packed_counts)
 
     # One machine for each family (its languages against the rest) and for each pair within one.
     machines = [(f, None) for f in families if len(families) > 1]
@@ -144,13 +162,18 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
         "lang string, machine int, positive boolean, places int")
 
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
-        weights = fit_linear_svm(np.stack(rows["features"]), rows["positive"].to_numpy())
+        x = np.ones((len(rows), FEATURES + 1))
+        for features, packed in zip(x, rows["counts"]):
+            features[:-1] = relative(unpacked_counts(packed))
+        weights = fit_linear_svm(x, rows["positive"].to_numpy())
+        del x, features
+        give_memory_back()
         return pd.DataFrame({"machine": rows["machine"][:1], "weights": [weights]})
 
     texts = known.withColumn("hash", F.xxhash64("text")).join(broadcast_if_small(sample), ["lang", "hash"]).dropDuplicates(["lang", "hash"])
     fitted = (
-        texts.select("lang", "place", features("text").alias("features")).join(F.broadcast(used), "lang").filter("place <= places")
-        .select("machine", "positive", "features").groupBy("machine").applyInPandas(fit, "machine int, weights array<double>").collect()
+        texts.select("lang", "place", counts("text").alias("counts")).join(F.broadcast(used), "lang").filter("place <= places")
+        .select("machine", "positive", "counts").groupBy("machine").applyInPandas(fit, "machine int, weights array<double>").collect()
     )
     weights = {machines[r.machine]: np.array(r.weights) for r in fitted}
     if len(families) > 1:
@@ -164,6 +187,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             yield pd.DataFrame([model.predict(t) for t in texts], columns=["lang_pred", "score"])
+        give_memory_back()
 
     predict.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
     found = F.pandas_udf(predict, "lang_pred string, score double")(F.col(f"`{text_col}`"))

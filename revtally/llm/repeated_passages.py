@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revtally.llm.tables import content_key, packed_rows, read_table, unpacked_rows
+from revtally.llm.tables import content_key, give_memory_back, packed_rows, read_table, unpacked_rows
 
 WINDOW = 35
 ANCHOR = 8
@@ -123,6 +123,7 @@ def _places(window: int, anchor: int):
                 [pa.array(value), batch["a"].take(document), batch["b"].take(document),
                  pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32)), pa.array(places.astype(np.int32))],
                 ["minimiser", "a", "b", "start", "n", "places"])
+        give_memory_back()
 
     return run
 
@@ -144,6 +145,7 @@ def _packed(window: int):
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.string()]
             out[-1] = [w.decode() for w in out[-1]]
             yield pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(out, kinds)], names)
+        give_memory_back()
 
     return run
 
@@ -219,6 +221,7 @@ def _counted(window: int):
             rest = batch.slice(cut)
         if rest is not None and rest.num_rows:
             yield _marked(rest, window)
+        give_memory_back()
 
     return run
 
@@ -240,6 +243,7 @@ def _kept(window: int):
             yield pa.RecordBatch.from_arrays(
                 [batch["row"], batch["text"], pa.array(kept, pa.string()), pa.array(total), pa.array(removed)],
                 ["row", "text", "kept_text", "n_words", "n_removed"])
+        give_memory_back()
 
     return run
 

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revtally.llm.components import connected_components
-from revtally.llm.tables import read_table, saved
+from revtally.llm.tables import give_memory_back, read_table, saved
 
 SHINGLE = 3
 MAX_BITS = 2
@@ -57,6 +57,7 @@ def fingerprint(text: Column, shingle: int = SHINGLE) -> Column:
     def of_batches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series([text_fingerprint(t, shingle) for t in texts], dtype="int64")
+        give_memory_back()
 
     of_batches.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
     return F.pandas_udf(of_batches, "long")(text)
@@ -110,6 +111,7 @@ def link_fingerprints(marked: DataFrame, id_col: str = "doc_id", max_bits: int =
         for batch in batches:
             edges = [e for members in batch["members"] for e in _star_edges(members, max_bits)]
             yield pd.DataFrame(sorted(set(edges)), columns=["u", "v"], dtype="int64")
+        give_memory_back()
 
     edges = (
         nodes.select("fingerprint", _index_keys(F.col("fingerprint"), max_bits).alias("key"))

@@ -1,9 +1,12 @@
-"""Tables shared by the operators: reading them, writing intermediate ones, keeping columns apart."""
+"""What the operators share: reading tables, writing intermediate ones, keeping columns apart, and
+returning memory when a task ends."""
 
 from __future__ import annotations
 
+import ctypes
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +28,17 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def give_memory_back() -> None:
+    """Returns freed memory to the system, which allocators otherwise keep for later.
+
+    Tasks call it when they end: their process waits for other tasks and holds what it has.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only in the GNU C library
+    if trim:
+        trim(0)
+
+
 def packed_rows(df: DataFrame, text_col: str, **columns: Column) -> DataFrame:
     """The text, every other column in one struct ``row``, and the given columns.
 

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers, trainers
 
 from revtally.llm.approximation_files import top_products
 from revtally.llm.bpe import ChunkEncoder, encode_documents
-from revtally.llm.language_id import fit_language_model, identify_languages
+from revtally.llm.language_id import FEATURES, fit_language_model, identify_languages, packed_counts, text_counts, unpacked_counts
 from revtally.llm.license_scan import find_notices, scan_licenses, template_index
 from revtally.llm.license_templates import TEMPLATES
 from revtally.llm.mixing import mix_sources
@@ -155,6 +155,13 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert not fit_language_model(table(spark)).families
 
 
+@pytest.mark.parametrize(("text", "size"), [("", 1), ("a short text", 1), ("a" * 300, 2), ("a" * 70_000, 4)])
+def test_texts_travel_to_the_fit_as_small_integers(text, size):
+    packed = packed_counts(text)
+    assert len(packed) == size * FEATURES
+    assert unpacked_counts(packed).tolist() == text_counts(text).tolist()
+
+
 def test_toxic_texts_are_scored_above_others(spark):
     bad = ["vilething", "meanword", "nastyword"]  # made-up insults
     def toxic():
