@@ -109,9 +109,12 @@ def in_training_order(sequences: DataFrame, key: int = 0, per_shard: int = PER_S
 
 
 def write_shards(ordered: DataFrame, path: str) -> None:
-    """One folder for each shard, its sequences in slot order."""
+    """One folder for each shard, its sequences in slot order.
+
+    The files are compressed, as they lie beside the stored and the shuffled copy of the same tokens.
+    """
     # Spark sorts by the folder's column alone, and so drops the slots' order, unless it is part of the sort.
-    ordered.sortWithinPartitions("shard", "slot").write.partitionBy("shard").option("compression", "none").parquet(path)
+    ordered.sortWithinPartitions("shard", "slot").write.partitionBy("shard").option("compression", "zstd").parquet(path)
 
 
 def read_from_slot(spark: SparkSession, path: str, slot: int, per_shard: int = PER_SHARD) -> DataFrame:

@@ -48,3 +48,13 @@ def test_shard_files_hold_their_sequences_in_slot_order(spark, tmp_path):
     write_shards(ordered, str(tmp_path / "shards"))
     slots = [pq.ParquetFile(f).read(columns=["slot"])["slot"].to_pylist() for f in sorted((tmp_path / "shards").glob("shard=*/*.parquet"))]
     assert len(slots) > 2 and all(s == sorted(s) for s in slots) and sum(map(len, slots)) == ordered.count()
+
+
+def test_shard_files_take_less_room_than_their_tokens(spark, tmp_path):
+    words = np.random.default_rng(2).integers(0, 500, size=(200, 400))
+    texts = spark.createDataFrame([(i, " ".join(f"word{w}" for w in row)) for i, row in enumerate(words.tolist())], "doc_id long, text string")
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    write_shards(in_training_order(token_sequences(texts, file, length=512), per_shard=200), str(tmp_path / "shards"))
+    rows = spark.read.parquet(str(tmp_path / "shards")).collect()
+    assert {len(r.tokens) for r in rows} == {1024}
+    assert sum(f.stat().st_size for f in (tmp_path / "shards").glob("shard=*/*.parquet")) < 0.8 * 1024 * len(rows)
